@@ -37,6 +37,21 @@ LOOKUP_TABLES: tuple[str, ...] = ("fish_specie", "fish_size", "port", "pier")
 KEY_COLUMN: dict[str, str] = {name: ("VesselID" if name == "trip" else "ID") for name in TABLES}
 
 
+# The column types the declarations use.
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(18,3)": T.DecimalType(18, 3),
+}
+
+
 def schema_of(table: str) -> T.StructType:
-    """The declared ``StructType`` of a logbook table."""
-    return T._parse_datatype_string(TABLE_DDL[table])
+    """The declared ``StructType`` of a logbook table (no session needed)."""
+    fields = []
+    for column in TABLE_DDL[table].split(", "):
+        name, type_name = column.split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
