@@ -82,9 +82,13 @@ def landed_weight_model(lb: Logbook, seed: int = 7, flag_sigmas: float = 3.0) ->
     Columns: VesselID, TripNumber, caught_weight, landed_weight,
     predicted_landed, residual, holdout, flagged.
     """
-    data = trip_features(lb).withColumn("holdout", is_holdout())
+    from fleetlens.session import checkpoint_root
+
+    checkpoint_root(lb.spark)
+    # the learner passes over its input many times: cut the feature lineage once
+    data = trip_features(lb).withColumn("holdout", is_holdout()).checkpoint()
     assembler = VectorAssembler(inputCols=TRIP_FEATURES, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=seed)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=25, maxDepth=4, seed=seed)
     model = Pipeline(stages=[assembler, gbt]).fit(data.where(~F.col("holdout")))
     scored = model.transform(data)
     rmse = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse").evaluate(
@@ -97,23 +101,32 @@ def landed_weight_model(lb: Logbook, seed: int = 7, flag_sigmas: float = 3.0) ->
     )
 
 
+def _shares(per_vessel: DataFrame, key: str, prefix: str) -> tuple[DataFrame, list[str]]:
+    """Pivot per-vessel weights by ``key`` into share columns (values listed
+    from the data; the list is bounded by the lookup table behind ``key``)."""
+    values = sorted(r[0] for r in per_vessel.select(key).distinct().collect())
+    wide = per_vessel.groupBy("VesselID").pivot(key, values).agg(F.first("w")).na.fill(0.0)
+    total = sum((F.col(f"`{v}`") for v in values), F.lit(0.0))
+    names = [f"{prefix}_{v}" for v in values]
+    cols = [F.try_divide(F.col(f"`{v}`"), total).alias(n) for v, n in zip(values, names)]
+    return wide.select("VesselID", total.alias("catch_weight"), *cols), names
+
+
 def vessel_mix(lb: Logbook) -> tuple[DataFrame, list[str]]:
-    """Per vessel, the share of its caught weight in each (species, size) pair
-    present in the data (a list bounded by the species and size lookups)."""
-    per_pair = (
+    """Per vessel, the share of its positive caught weight in each species and
+    in each size class present in the data."""
+    per_set = (
         distinct_catch(lb).where(F.col("Weight") > 0)
-        .groupBy("FishingSetID", "FishSpecieID", "FishSizeID").agg(F.sum("Weight").alias("w"))
-        .join(set_trips(lb), "FishingSetID")
-        .groupBy("VesselID", F.concat_ws("_", "FishSpecieID", F.coalesce(F.col("FishSizeID").cast("string"),
-                                                                         F.lit("na"))).alias("pair"))
-        .agg(F.sum("w").cast("double").alias("w"))
+        .select("FishingSetID", "FishSpecieID", F.coalesce(F.col("FishSizeID"), F.lit(-1)).alias("FishSizeID"),
+                "Weight")
+        .join(set_trips(lb).select("FishingSetID", "VesselID"), "FishingSetID")
     )
-    pairs = sorted(r[0] for r in per_pair.select("pair").distinct().collect())
-    wide = per_pair.groupBy("VesselID").pivot("pair", pairs).agg(F.first("w")).na.fill(0.0)
-    total = sum((F.col(f"`{p}`") for p in pairs), F.lit(0.0))
-    shares = wide.select("VesselID", total.alias("catch_weight"),
-                         *[(F.col(f"`{p}`") / total).alias(f"mix_{p}") for p in pairs])
-    return shares, [f"mix_{p}" for p in pairs]
+    by_species = per_set.groupBy("VesselID", "FishSpecieID").agg(F.sum("Weight").cast("double").alias("w"))
+    by_size = per_set.groupBy("VesselID", "FishSizeID").agg(F.sum("Weight").cast("double").alias("w"))
+    species, species_cols = _shares(by_species, "FishSpecieID", "species")
+    sizes, size_cols = _shares(by_size, "FishSizeID", "size")
+    mix = species.join(sizes.drop("catch_weight"), "VesselID").na.fill(0.0)
+    return mix, species_cols + size_cols
 
 
 def vessel_fishing_profiles(lb: Logbook, k: int = 6, seed: int = 11) -> DataFrame:
@@ -122,7 +135,11 @@ def vessel_fishing_profiles(lb: Logbook, k: int = 6, seed: int = 11) -> DataFram
     Columns: VesselID, cluster, catch_weight, distance (to the cluster centre,
     in standardised units).
     """
+    from fleetlens.session import checkpoint_root
+
+    checkpoint_root(lb.spark)
     shares, cols = vessel_mix(lb)
+    shares = shares.checkpoint()
     assembler = VectorAssembler(inputCols=cols, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50)

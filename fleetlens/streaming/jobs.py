@@ -120,7 +120,7 @@ def report_line_groups(catch: DataFrame, landing: DataFrame) -> DataFrame:
     """Catch and landing lines as one stream of additive groups.
 
     Catch lines are summed per (set, species, size) and landing lines per
-    landing, with their line counts; every line counts, repeats included, as
+    landing, in thousandths of a tonne, with their line counts; every line counts, repeats included, as
     the trip report counts them. The groups are order-independent sums.
     """
     c = catch.select(
@@ -131,8 +131,10 @@ def report_line_groups(catch: DataFrame, landing: DataFrame) -> DataFrame:
         F.lit("landing").alias("kind"), F.col("UnloadingID").alias("k1"), F.lit(None).cast("long").alias("k2"),
         F.lit(None).cast("long").alias("k3"), "Weight",
     )
+    from fleetlens.plans.trip_report import milli
+
     return c.unionByName(u).groupBy("kind", "k1", "k2", "k3").agg(
-        F.sum("Weight").cast(WEIGHT_SUM).alias("w"), F.count(F.lit(1)).alias("n")
+        F.sum(milli("Weight")).alias("w"), F.count(F.lit(1)).alias("n")
     )
 
 
@@ -144,7 +146,7 @@ def trip_report_incremental(spark: SparkSession, source: str, out: str, lb: Logb
     is rebuilt from them and the other (static) tables and written to
     ``out/report``. Its result equals ``trip_report`` over the full tables.
     """
-    from fleetlens.plans.trip_report import report_base, report_decimal, to_double
+    from fleetlens.plans.trip_report import report_milli, to_double
 
     lb = read_logbook(spark, source) if lb is None else lb
     groups = report_line_groups(
@@ -162,7 +164,7 @@ def trip_report_incremental(spark: SparkSession, source: str, out: str, lb: Logb
         landing = stored.where(F.col("kind") == "landing").select(
             F.col("k1").alias("UnloadingID"), F.col("w").alias("u"), F.col("n").alias("lines")
         )
-        report = to_double(report_decimal(lb, report_base(lb, catch=catch, landings=landing)))
+        report = to_double(report_milli(lb, catch=catch, landings=landing))
         report.write.mode("overwrite").parquet(f"{out}/report")
 
     run_to_snapshot(spark, groups, out, publish)
