@@ -85,16 +85,17 @@ def suppress_repeats(
     partition: Sequence[str],
     order: Sequence[Column],
     text_columns: Sequence[str],
+    start: Column | None = None,
 ) -> DataFrame:
     """Blanks each text cell equal to the cell above it, except at group starts.
 
     Rows are ordered by ``order`` within ``partition`` groups; a new group (or a
     NULL key) resets the comparison. Each column is compared with the original
-    cell above, not the blanked one, so blanking is per column.
+    cell above, not the blanked one, so blanking is per column. ``start`` may
+    give the group-start flag when the caller already numbers the rows.
     """
     w = Window.partitionBy(*partition).orderBy(*order)
-    start = group_start(partition, order)
-    df = df.withColumn("_start", start)
+    df = df.withColumn("_start", group_start(partition, order) if start is None else start)
     blanked = [
         F.when(~F.col("_start") & F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit("")).otherwise(F.col(c)).alias(c)
         for c in text_columns

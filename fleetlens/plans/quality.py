@@ -32,26 +32,32 @@ REFERENCES = [
 ]
 
 
-def orphan_counts(child: DataFrame, cols: list[str], parent: DataFrame, parent_cols: list[str]) -> DataFrame:
-    """One row: all child rows, and those whose non-NULL reference finds no parent."""
-    keys = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)]).distinct()
-    keys = keys.withColumn("_found", F.lit(True))
-    cond = [F.col(c) == F.col(f"_p{i}") for i, c in enumerate(cols)]
-    joined = child.select(*cols).join(keys, cond, "left")
-    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    return joined.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(present & F.col("_found").isNull()).alias("orphan_rows"),
-    )
+def orphan_counts(lb: Logbook, child: str, refs: list[tuple[str, list[str], str, list[str]]]) -> DataFrame:
+    """For one child table: all its rows, and per reference the rows whose
+    non-NULL reference finds no parent. The child is scanned once; each
+    parent's distinct keys are left-joined with a found flag (lookup tables are
+    broadcast by the planner), and one aggregate counts every reference."""
+    needed = list(dict.fromkeys(c for _, cols, _, _ in refs for c in cols))
+    joined = lb[child].select(*needed)
+    counts = [F.count(F.lit(1)).alias("child_rows")]
+    for i, (_, cols, parent, parent_cols) in enumerate(refs):
+        keys = lb[parent].select(*[F.col(p).alias(f"_r{i}_{j}") for j, p in enumerate(parent_cols)]).distinct()
+        keys = keys.withColumn(f"_found{i}", F.lit(True))
+        joined = joined.join(keys, [F.col(c) == F.col(f"_r{i}_{j}") for j, c in enumerate(cols)], "left")
+        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        counts.append(F.count_if(present & F.col(f"_found{i}").isNull()).alias(f"_orphans{i}"))
+    cells = ", ".join(f"'{name}', _orphans{i}" for i, (name, _, _, _) in enumerate(refs))
+    return joined.agg(*counts).selectExpr(
+        f"stack({len(refs)}, {cells}) AS (reference, orphan_rows)", "child_rows"
+    ).select("reference", "child_rows", "orphan_rows")
 
 
 def orphan_references(lb: Logbook) -> DataFrame:
     """Child rows and orphaned child rows for every reference of the schema."""
-    parts = [
-        orphan_counts(lb[child], cols, lb[parent], pcols).select(F.lit(name).alias("reference"), "*")
-        for name, child, cols, parent, pcols in REFERENCES
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    by_child: dict[str, list] = {}
+    for name, child, cols, parent, parent_cols in REFERENCES:
+        by_child.setdefault(child, []).append((name, cols, parent, parent_cols))
+    return reduce(DataFrame.unionByName, [orphan_counts(lb, child, refs) for child, refs in by_child.items()])
 
 
 def duplicate_rows_report(lb: Logbook) -> DataFrame:
