@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from fleetlens.functions.columns import WEIGHT_SUM, percent_of, sum_weight, sum_weight_or_zero
+from fleetlens.functions.columns import WEIGHT_SUM, percent_of, sum_weight_or_zero
 from fleetlens.operators.grouping import collapse_tail, share_with_flag
 from fleetlens.operators.lineage import TRIP_KEY, distinct_catch, distinct_trips, lookup, set_trips
 from fleetlens.sources.logbook import Logbook, read_logbook

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import WEIGHT_SUM
+from fleetlens.functions.columns import sum_weight
 from fleetlens.schemas import schema_of
 from fleetlens.sources.logbook import Logbook, read_logbook
 from fleetlens.session import work_dir
@@ -68,7 +68,7 @@ def run_to_snapshot(
 def catch_totals_stream(lines: DataFrame) -> DataFrame:
     """Distinct catch lines and their total weight, over a stream of lines."""
     return lines.dropDuplicates(["ID"]).groupBy().agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("Weight").cast(WEIGHT_SUM).alias("total_weight")
+        F.count(F.lit(1)).alias("lines"), sum_weight("Weight").alias("total_weight")
     )
 
 
@@ -86,7 +86,7 @@ def catch_species_daily_stream(lines: DataFrame) -> DataFrame:
         lines.dropDuplicates(["ID"])
         .where(F.col("LoggedAt").isNotNull())
         .groupBy("FishSpecieID", F.to_date("LoggedAt").alias("log_date"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("Weight").cast(WEIGHT_SUM).alias("total_weight"))
+        .agg(F.count(F.lit(1)).alias("lines"), sum_weight("Weight").alias("total_weight"))
     )
 
 
@@ -104,7 +104,7 @@ def landing_port_stream(lines: DataFrame, unloading: DataFrame) -> DataFrame:
         lines.dropDuplicates(["ID"])
         .join(landings, "UnloadingID")
         .groupBy("PortID")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("Weight").cast(WEIGHT_SUM).alias("landed_weight"))
+        .agg(F.count(F.lit(1)).alias("lines"), sum_weight("Weight").alias("landed_weight"))
     )
 
 
