@@ -40,6 +40,22 @@ def distinct_catch(lb: Logbook) -> DataFrame:
     return lb.fish_catch.dropDuplicates(["ID"])
 
 
+def catch_by_set(lb: Logbook) -> DataFrame:
+    """Catch lines once per ID, hash-partitioned by set ID.
+
+    Copies of a line are identical, so they share their set: deduplicating by
+    (set, ID) within a set partitioning is deduplicating by ID, and any later
+    grouping or join keyed by the set needs no further shuffle. Sets are small,
+    so this partitioning does not concentrate a hot species or vessel.
+    """
+    return lb.fish_catch.repartition("FishingSetID").dropDuplicates(["FishingSetID", "ID"])
+
+
+def landing_lines_by_landing(lb: Logbook) -> DataFrame:
+    """Landing lines once per ID, hash-partitioned by landing (see ``catch_by_set``)."""
+    return lb.unloading_data.repartition("UnloadingID").dropDuplicates(["UnloadingID", "ID"])
+
+
 def distinct_landing_lines(lb: Logbook) -> DataFrame:
     """Landing lines once per ID (repeated lines are identical copies)."""
     return lb.unloading_data.dropDuplicates(["ID"])

@@ -14,14 +14,14 @@ from pyspark.sql import Window
 
 from fleetlens.functions.columns import WEIGHT_SUM, percent_of, sum_weight_or_zero
 from fleetlens.operators.grouping import collapse_tail, share_with_flag
-from fleetlens.operators.lineage import TRIP_KEY, distinct_catch, distinct_trips, lookup, set_trips
+from fleetlens.operators.lineage import TRIP_KEY, catch_by_set, distinct_catch, distinct_trips, lookup, set_trips
 from fleetlens.sources.logbook import Logbook, read_logbook
 
 
 def _per_set_species(lb: Logbook) -> DataFrame:
     """Distinct catch lines per (set, species): line count, non-NULL weight
     count and weight sum (NULL when no weight)."""
-    return distinct_catch(lb).groupBy("FishingSetID", "FishSpecieID").agg(
+    return catch_by_set(lb).groupBy("FishingSetID", "FishSpecieID").agg(
         F.count(F.lit(1)).alias("lines"), F.count("Weight").alias("weights"), F.sum("Weight").alias("w")
     )
 
@@ -86,7 +86,7 @@ def top_species_per_vessel(lb: Logbook, n: int = 3) -> DataFrame:
 
 def catch_per_set(lb: Logbook) -> DataFrame:
     """Lines, weight and distinct species per fishing set, sets without lines included."""
-    per_set = distinct_catch(lb).groupBy("FishingSetID").agg(
+    per_set = catch_by_set(lb).groupBy("FishingSetID").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("Weight").alias("w"),
         F.count_distinct("FishSpecieID").alias("species"),
     )
@@ -158,7 +158,7 @@ def species_share_by_year(lb: Logbook, threshold: float = 2.0) -> DataFrame:
 
 def catch_per_unit_effort(lb: Logbook) -> DataFrame:
     """Catch per fishing set, per vessel and month of departure."""
-    per_set = distinct_catch(lb).groupBy("FishingSetID").agg(F.sum("Weight").alias("w"))
+    per_set = catch_by_set(lb).groupBy("FishingSetID").agg(F.sum("Weight").alias("w"))
     sets = lb.fishing_set.select(F.col("ID").alias("FishingSetID"), "FishingZoneID")
     zones = lb.fishing_zone.select(F.col("ID").alias("FishingZoneID"), *TRIP_KEY)
     trips = distinct_trips(lb).where(F.col("DateStart").isNotNull()).select(*TRIP_KEY, "DateStart")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from fleetlens.operators.lineage import TRIP_KEY, distinct_catch, distinct_trips, set_trips
+from fleetlens.operators.lineage import TRIP_KEY, catch_by_set, distinct_trips, set_trips
 from fleetlens.plans.trips import hours_between, trip_catch_landed
 from fleetlens.sources.logbook import Logbook, read_logbook
 
@@ -38,7 +38,7 @@ def trip_features(lb: Logbook) -> DataFrame:
     totals = trip_catch_landed(lb).where(F.col("landing_lines") > 0)
     trips = distinct_trips(lb).where(F.col("DateEnd").isNotNull() & F.col("DateStart").isNotNull())
     per_species = (
-        distinct_catch(lb).groupBy("FishingSetID", "FishSpecieID").agg(F.sum("Weight").alias("w"))
+        catch_by_set(lb).groupBy("FishingSetID", "FishSpecieID").agg(F.sum("Weight").alias("w"))
         .join(set_trips(lb), "FishingSetID")
         .groupBy(*TRIP_KEY, "FishSpecieID").agg(F.sum("w").alias("w"))
     )
@@ -116,7 +116,7 @@ def vessel_mix(lb: Logbook) -> tuple[DataFrame, list[str]]:
     """Per vessel, the share of its positive caught weight in each species and
     in each size class present in the data."""
     per_set = (
-        distinct_catch(lb).where(F.col("Weight") > 0)
+        catch_by_set(lb).where(F.col("Weight") > 0)
         .select("FishingSetID", "FishSpecieID", F.coalesce(F.col("FishSizeID"), F.lit(-1)).alias("FishSizeID"),
                 "Weight")
         .join(set_trips(lb).select("FishingSetID", "VesselID"), "FishingSetID")

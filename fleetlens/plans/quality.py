@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import fold_name
-from fleetlens.operators.lineage import TRIP_KEY, distinct_catch, distinct_trips, set_trips
+from fleetlens.operators.lineage import TRIP_KEY, catch_by_set, distinct_trips, set_trips
 from fleetlens.plans.trips import MICROS_PER_DAY
 from fleetlens.schemas import TABLES, schema_of
 from fleetlens.sources.logbook import Logbook, read_logbook
@@ -112,7 +112,7 @@ def unloadings_without_lines(lb: Logbook) -> DataFrame:
 
 def _lines_with_trip_end(lb: Logbook) -> DataFrame:
     trips = distinct_trips(lb).where(F.col("DateEnd").isNotNull()).select(*TRIP_KEY, "DateEnd")
-    lines = distinct_catch(lb).select("ID", "FishingSetID", "LoggedAt")
+    lines = catch_by_set(lb).select("ID", "FishingSetID", "LoggedAt")
     return lines.join(set_trips(lb), "FishingSetID").join(trips, TRIP_KEY)
 
 

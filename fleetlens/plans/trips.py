@@ -14,9 +14,9 @@ from pyspark.sql import Window
 from fleetlens.functions.columns import WEIGHT_SUM, sum_weight_or_zero
 from fleetlens.operators.lineage import (
     TRIP_KEY,
-    distinct_catch,
-    distinct_landing_lines,
+    catch_by_set,
     distinct_trips,
+    landing_lines_by_landing,
     lookup,
     set_trips,
 )
@@ -36,7 +36,7 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 def trip_catch(lb: Logbook) -> DataFrame:
     """Per trip key named by a zone: distinct catch lines and their weight sum
     (NULL when no weight). Lines are reduced per set before the zone join."""
-    per_set = distinct_catch(lb).groupBy("FishingSetID").agg(
+    per_set = catch_by_set(lb).groupBy("FishingSetID").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("Weight").alias("w")
     )
     return per_set.join(set_trips(lb), "FishingSetID").groupBy(*TRIP_KEY).agg(
@@ -46,7 +46,7 @@ def trip_catch(lb: Logbook) -> DataFrame:
 
 def trip_landings(lb: Logbook) -> DataFrame:
     """Per trip key named by a landing: distinct landing lines and their weight sum."""
-    per_landing = distinct_landing_lines(lb).groupBy("UnloadingID").agg(
+    per_landing = landing_lines_by_landing(lb).groupBy("UnloadingID").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("Weight").alias("w")
     )
     landings = lb.unloading.select(F.col("ID").alias("UnloadingID"), *TRIP_KEY)
@@ -189,9 +189,9 @@ def vessel_activity_summary(lb: Logbook) -> DataFrame:
         F.min("DateStart").alias("first_departure"),
         F.max("DateStart").alias("last_departure"),
     )
-    per_set = distinct_catch(lb).groupBy("FishingSetID").agg(F.sum("Weight").alias("w"))
+    per_set = catch_by_set(lb).groupBy("FishingSetID").agg(F.sum("Weight").alias("w"))
     caught = per_set.join(set_trips(lb), "FishingSetID").groupBy("VesselID").agg(F.sum("w").alias("caught"))
-    per_landing = distinct_landing_lines(lb).groupBy("UnloadingID").agg(F.sum("Weight").alias("w"))
+    per_landing = landing_lines_by_landing(lb).groupBy("UnloadingID").agg(F.sum("Weight").alias("w"))
     landed = (
         per_landing.join(lb.unloading.select(F.col("ID").alias("UnloadingID"), "VesselID"), "UnloadingID")
         .groupBy("VesselID").agg(F.sum("w").alias("landed"))
