@@ -102,3 +102,64 @@ def suppress_repeats(
     ]
     others = [c for c in df.columns if c not in text_columns and c != "_start"]
     return df.select(*others, *blanked)
+
+
+def number_and_blank_blocked(
+    df: DataFrame,
+    partition: Sequence[str],
+    block: Sequence[str],
+    rest: Sequence[str],
+    text_columns: Sequence[str],
+    number_col: str = "RowInGroup",
+) -> DataFrame:
+    """Row numbers and repeat blanking per ``partition``, computed in blocks.
+
+    Rows are ordered by ``block`` then ``rest`` columns, ascending with NULLs
+    first. ``block`` columns should take few values per partition (for example
+    a set number and a species name), so that a very large partition is split
+    into many blocks, each handled by its own task:
+
+    * inside a block, a window gives each row its local number and the cells
+      of the row above;
+    * per block, a partial aggregation gives its row count and its last row;
+    * a window over the (few) blocks of a partition gives each block its row
+      offset and the last row of the block before it, joined back.
+
+    The result equals numbering and blanking with one window per partition:
+    ``number_col`` counts rows from 1, and a text cell equal to the cell above
+    becomes '' except on a partition's first row or where a partition key is NULL.
+    """
+    part, blk, rst = list(partition), list(block), list(rest)
+    local = Window.partitionBy(*part, *blk).orderBy(*[F.col(c).asc_nulls_first() for c in rst])
+    df = df.withColumn("_local", F.row_number().over(local))
+    for i, c in enumerate(text_columns):
+        df = df.withColumn(f"_above{i}", F.lag(c).over(local))
+
+    keys = [*part, *blk]
+    last = F.max_by(F.struct(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(text_columns)]),
+                    F.struct(*[F.col(c) for c in rst]))
+    blocks = df.groupBy(*[F.col(k).alias(f"_b{i}") for i, k in enumerate(keys)]).agg(
+        F.count(F.lit(1)).alias("_rows"), last.alias("_last")
+    )
+    across = Window.partitionBy(*[f"_b{i}" for i in range(len(part))]).orderBy(
+        *[F.col(f"_b{len(part) + j}").asc_nulls_first() for j in range(len(blk))]
+    )
+    blocks = blocks.select(
+        *[f"_b{i}" for i in range(len(keys))],
+        F.coalesce(F.sum("_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(across).alias("_before"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_b{i}")) for i, k in enumerate(keys)]
+    df = df.join(blocks, cond, "left").drop(*[f"_b{i}" for i in range(len(keys))])
+
+    number = F.col("_offset") + F.col("_local")
+    start = number == 1
+    for k in part:
+        start = start | F.col(k).isNull()
+    blanked = []
+    for i, c in enumerate(text_columns):
+        above = F.when(F.col("_local") == 1, F.col(f"_before._t{i}")).otherwise(F.col(f"_above{i}"))
+        blanked.append(F.when(~start & F.col(c).eqNullSafe(above), F.lit("")).otherwise(F.col(c)).alias(c))
+    helpers = {"_local", "_offset", "_before", *[f"_above{i}" for i in range(len(text_columns))]}
+    others = [c for c in df.columns if c not in text_columns and c not in helpers]
+    return df.select(*others, number.cast("int").alias(number_col), *blanked)
