@@ -104,6 +104,12 @@ def suppress_repeats(
     return df.select(*others, *blanked)
 
 
+def null_safe_key(c: str) -> Column:
+    """A non-NULL text key equal for equal values and for two NULLs, so that
+    joins and partitionings on it treat NULL as one value."""
+    return F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("NULL"))
+
+
 def number_and_blank_blocked(
     df: DataFrame,
     partition: Sequence[str],
@@ -123,34 +129,38 @@ def number_and_blank_blocked(
       of the row above;
     * per block, a partial aggregation gives its row count and its last row;
     * a window over the (few) blocks of a partition gives each block its row
-      offset and the last row of the block before it, joined back.
+      offset and the last row of the block before it, joined back on NULL-safe
+      keys the rows are already partitioned by.
 
     The result equals numbering and blanking with one window per partition:
     ``number_col`` counts rows from 1, and a text cell equal to the cell above
     becomes '' except on a partition's first row or where a partition key is NULL.
     """
     part, blk, rst = list(partition), list(block), list(rest)
-    local = Window.partitionBy(*part, *blk).orderBy(*[F.col(c).asc_nulls_first() for c in rst])
+    keys = [*part, *blk]
+    key_cols = [f"_key{i}" for i in range(len(keys))]
+    df = df.select("*", *[null_safe_key(k).alias(kc) for k, kc in zip(keys, key_cols)])
+    local = Window.partitionBy(*key_cols).orderBy(*[F.col(c).asc_nulls_first() for c in rst])
     df = df.withColumn("_local", F.row_number().over(local))
     for i, c in enumerate(text_columns):
         df = df.withColumn(f"_above{i}", F.lag(c).over(local))
 
-    keys = [*part, *blk]
     last = F.max_by(F.struct(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(text_columns)]),
                     F.struct(*[F.col(c) for c in rst]))
-    blocks = df.groupBy(*[F.col(k).alias(f"_b{i}") for i, k in enumerate(keys)]).agg(
-        F.count(F.lit(1)).alias("_rows"), last.alias("_last")
+    blocks = df.groupBy(*key_cols).agg(
+        *[F.first(b).alias(f"_bv{j}") for j, b in enumerate(blk)],
+        F.count(F.lit(1)).alias("_rows"), last.alias("_last"),
     )
-    across = Window.partitionBy(*[f"_b{i}" for i in range(len(part))]).orderBy(
-        *[F.col(f"_b{len(part) + j}").asc_nulls_first() for j in range(len(blk))]
+    across = Window.partitionBy(*key_cols[:len(part)]).orderBy(
+        *[F.col(f"_bv{j}").asc_nulls_first() for j in range(len(blk))]
     )
     blocks = blocks.select(
-        *[f"_b{i}" for i in range(len(keys))],
+        *[F.col(kc).alias(f"_b{kc}") for kc in key_cols],
         F.coalesce(F.sum("_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.lag("_last").over(across).alias("_before"),
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"_b{i}")) for i, k in enumerate(keys)]
-    df = df.join(blocks, cond, "left").drop(*[f"_b{i}" for i in range(len(keys))])
+    cond = [F.col(kc) == F.col(f"_b{kc}") for kc in key_cols]
+    df = df.join(blocks, cond, "left").drop(*[f"_b{kc}" for kc in key_cols], *key_cols)
 
     number = F.col("_offset") + F.col("_local")
     start = number == 1
