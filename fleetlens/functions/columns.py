@@ -56,11 +56,6 @@ def day_text(c: str | Column) -> Column:
     return F.coalesce(F.date_format(col_of(c), "yyyy-MM-dd"), F.lit(""))
 
 
-def decimal_text(c: str | Column, scale: int = 3) -> Column:
-    """A number with exactly ``scale`` decimals; NULL as ``''``."""
-    return F.coalesce(col_of(c).cast(T.DecimalType(38, scale)).cast("string"), F.lit(""))
-
-
 def plain_text(c: str | Column) -> Column:
     """Any value as text; NULL as ``''``."""
     return F.coalesce(col_of(c).cast("string"), F.lit(""))
