@@ -46,3 +46,19 @@ def test_collapse_tail_keeps_a_large_row_named_like_the_label(spark):
     got = collapse_tail(shares, "Name", "small", ["w", "pct"], ["n"]).collect()
     assert {(r.Name, r.w, r.n, r.small) for r in got} == {
         ("Other", 1.0, None, True), ("Other", 50.0, 5, False), ("b", 49.0, 4, False)}
+
+
+def test_results_do_not_depend_on_input_order_or_partitioning(spark, odd):
+    from conftest import assert_same_rows
+    from fleetlens.plans import page, trip_report, trips
+    from fleetlens.sources.logbook import read_logbook
+
+    lb = read_logbook(spark, odd)
+    shuffled = lb.replace(
+        fish_catch=lb.fish_catch.repartition(7).sortWithinPartitions(F.rand(3)),
+        trip=lb.trip.repartition(3).sortWithinPartitions(F.rand(5)),
+        unloading_data=lb.unloading_data.repartition(5).sortWithinPartitions(F.rand(7)),
+    )
+    for job in (trip_report.trip_report, trip_report.trip_report_display, page.cumulative_weight_per_vessel,
+                page.species_share, trips.vessel_trip_running_catch):
+        assert_same_rows(job(shuffled).collect(), job(lb).collect())
