@@ -306,7 +306,7 @@ catch_weight_outliers_job = _job(catch_weight_outliers)
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB dialect) used by the tests as an oracle.
+# Reference statements (DuckDB dialect) that the tests compare the jobs with.
 
 _LINES = "c AS (SELECT DISTINCT * FROM fish_catch)"
 _TRIPS = "t AS (SELECT DISTINCT VesselID, TripNumber, DateStart FROM trip WHERE DateStart IS NOT NULL)"

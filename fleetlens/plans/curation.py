@@ -183,7 +183,7 @@ def logbook_table_load_job(spark: SparkSession, path: str, out: str | None = Non
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB dialect) used by the tests as an oracle.
+# Reference statements (DuckDB dialect) that the tests compare the jobs with.
 
 CATCH_LINES_VALIDATE_SQL = """
 WITH c AS (SELECT DISTINCT * FROM fish_catch)

@@ -179,7 +179,7 @@ def orphan_references_table_job(spark: SparkSession, path: str, out: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB dialect) used by the tests as an oracle.
+# Reference statements (DuckDB dialect) that the tests compare the jobs with.
 
 
 def _orphan_sql(name: str, child: str, cols: list[str], parent: str, pcols: list[str]) -> str:

@@ -57,7 +57,7 @@ def trip_report_physical_job(spark: SparkSession, path: str) -> DataFrame:
     return trip_report_physical(read_logbook(spark, path))
 
 
-# Reference statement (DuckDB dialect) used by the tests as an oracle.
+# Reference statement (DuckDB dialect) that the tests compare the job with.
 TRIP_REPORT_PHYSICAL_SQL = """
 WITH c AS (SELECT DISTINCT * FROM fish_catch),
 t AS (SELECT DISTINCT VesselID, TripNumber, DateStart, DateEnd FROM trip),

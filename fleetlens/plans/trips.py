@@ -251,7 +251,7 @@ fleet_weekly_summary_job = _job(fleet_weekly_summary)
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB dialect) used by the tests as an oracle.
+# Reference statements (DuckDB dialect) that the tests compare the jobs with.
 
 _T = "t AS (SELECT DISTINCT * FROM trip)"
 _TRIP_CATCH = """tc AS (

@@ -192,7 +192,7 @@ def trip_report_incremental_job(spark: SparkSession, path: str, out: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB dialect) used by the tests as an oracle.
+# Reference statements (DuckDB dialect) that the tests compare the jobs with.
 
 CATCH_STREAM_TOTALS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM fish_catch)
