@@ -17,6 +17,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,18 +147,14 @@ def vessel_fishing_profiles(lb: Logbook, k: int = 6, seed: int = 11) -> DataFram
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(shares)
     centres = model.stages[-1].clusterCenters()
     out = model.transform(shares)
-
-    @F.pandas_udf("double")
-    def distance(features, cluster):
-        import numpy as np
-
-        return features.combine(cluster, lambda f, c: float(np.linalg.norm(np.asarray(f) - centres[int(c)])))
-
-    from pyspark.ml.functions import vector_to_array
-
+    # distance to the assigned centre with array expressions (no Python per row)
+    centre_table = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
+    features = vector_to_array("features")
+    centre = F.element_at(centre_table, F.col("cluster") + 1)
+    squares = F.zip_with(features, centre, lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x))
     return out.select(
-        "VesselID", F.col("cluster").cast("int").alias("cluster"), "catch_weight",
-        distance(vector_to_array("features"), "cluster").alias("distance"),
+        "VesselID", F.col("cluster").cast("int").alias("cluster"), "catch_weight", distance.alias("distance"),
     )
 
 
