@@ -65,3 +65,28 @@ def _arrow_type(kind: T.DataType) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
     return to_arrow_type(kind)
+
+
+def expand_texts(
+    docs: DataFrame,
+    function: Callable[[list[bytes | None]], tuple[Sequence[int], Sequence[Sequence]]],
+    fields: Sequence[T.StructField],
+    text: str,
+    carry: Sequence[str],
+) -> DataFrame:
+    """Any number of rows per text: ``function`` returns each new row's position in the list, and the fields."""
+    schema = T.StructType([docs.schema[c] for c in carry] + list(fields))
+    source = docs.select(*[column(c) for c in carry], column(text).cast("string").alias("_text_to_map"))
+    arrow = [_arrow_type(f.dataType) for f in fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
+                texts = batch.column(len(carry)).cast(_binary_like(batch.column(len(carry)).type)).to_pylist()
+                rows, values = function(texts)
+                kept = [c.take(pa.array(rows, pa.int64())) for c in batch.columns[: len(carry)]]
+                made = [pa.array(v, t) for v, t in zip(values, arrow, strict=True)]
+                yield pa.RecordBatch.from_arrays(kept + made, names=schema.names)
+
+    return source.mapInArrow(run, schema)
