@@ -62,20 +62,20 @@ def plain_text(c: str | Column) -> Column:
 
 
 def to_bound(value: object) -> str | None:
-    """Normalise a date-range bound to ``yyyy-MM-dd HH:mm:ss``.
+    """Normalise a date-range bound to ``yyyy-MM-dd HH:mm:ss.ffffff``.
 
     ``None`` and ``''`` mean a missing bound. A bare date means midnight.
     """
     if value is None:
         return None
     if isinstance(value, dt.datetime):
-        return value.strftime("%Y-%m-%d %H:%M:%S")
+        return value.strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(value, dt.date):
-        return value.strftime("%Y-%m-%d 00:00:00")
+        return value.strftime("%Y-%m-%d 00:00:00.000000")
     text = str(value).strip()
     if not text:
         return None
-    return pd.Timestamp(text).strftime("%Y-%m-%d %H:%M:%S")
+    return pd.Timestamp(text).strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
 def kpi_label(value: str | Column, unit: str | None = None) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.session import checkpoint_root
@@ -14,25 +14,23 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``component`` is the smallest node reachable. Edges may repeat, point either way or join a
     node to itself; edges with a NULL end are ignored, and an empty table gives an empty result.
 
-    Each round points every node at its smallest neighbour, follows those pointers four
-    steps, and then merges each node into the one it points at, so long chains shorten several times
-    over and hubs vanish in a round or two. Rounds go on until no edge is left. The minimum per node is
-    aggregated before the shuffle, and every other step is a plain join that adaptive execution
-    can split, so a node with very many edges doesn't fill one task. Each round's tables are
-    checkpointed to the shared folder, which keeps the plan short.
+    Each round orders the nodes at random and points every node at its first neighbour, unless it comes before all of
+    them itself. Pointers are followed four steps, and each node is merged into the one it arrives at. On average well
+    over half of the nodes vanish per round, on long chains as well as around hubs, and rounds go on until no edge is
+    left. The first neighbour is aggregated before the shuffle, and every other step is a plain join that
+    adaptive execution can split, so a node with very many edges doesn't fill one task. Each round's tables
+    are checkpointed to the shared folder, which keeps the plan short.
     """
     checkpoint_root(edges.sparkSession)
     rest = _between_different(edges.select(F.col(left).alias("a"), F.col(right).alias("b"))).checkpoint()
-    components = None
-    while components is None or not rest.isEmpty():
-        parents = _parents(rest).checkpoint()
-        if components is None:
-            components = parents
-        else:
-            components = _follow(components, parents)
-        merged = _relabel(_relabel(rest, parents, "a"), parents, "b")
-        rest = _between_different(merged).checkpoint()
-    return components.withColumnRenamed("parent", "component")
+    merged, number = None, 0
+    while merged is None or not rest.isEmpty():
+        parents = _parents(rest, number).checkpoint()
+        merged = parents if merged is None else _follow(merged, parents)
+        rest = _between_different(_relabel(_relabel(rest, parents, "a"), parents, "b")).checkpoint()
+        number += 1
+    smallest = merged.groupBy("parent").agg(F.min("node").alias("component"))
+    return merged.join(smallest, "parent").select("node", "component")
 
 
 def _between_different(edges: DataFrame) -> DataFrame:
@@ -43,12 +41,15 @@ def _between_different(edges: DataFrame) -> DataFrame:
     )
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    """``(node, parent)``: the smallest neighbour or the node itself, followed four steps."""
+def _parents(edges: DataFrame, number: int) -> DataFrame:
+    """``(node, parent)``: the first of a node and its neighbours in this round's order, followed four steps."""
+    def place(node: str) -> Column:
+        return F.struct(F.xxhash64(F.col(node), F.lit(number)).alias("random"), F.col(node).alias("node"))
+
     ends = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
     ends = ends.union(edges.select(F.col("b"), F.col("a")))
-    nearest = ends.groupBy("node").agg(F.min("other").alias("other"))
-    once = nearest.select("node", F.least("node", "other").alias("parent"))
+    first = ends.groupBy("node").agg(F.min(place("other")).alias("first"))
+    once = first.select("node", F.least("first", place("node"))["node"].alias("parent"))
     twice = _follow(once, once)
     return _follow(twice, twice)
 

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.lineage import TRIP_KEY, distinct_catch, distinct_landing_lines, distinct_trips
-from fleetlens.operators.upsert import merge_stream
+from fleetlens.operators.upsert import FILES_PER_BATCH, merge_stream
 from fleetlens.schemas import TABLES, schema_of
-from fleetlens.session import work_dir
+from fleetlens.session import job_dir, work_dir
 from fleetlens.sources.jdbc import read_table_jdbc
-from fleetlens.sources.logbook import Logbook, conform, read_logbook
+from fleetlens.sources.logbook import Logbook, conform, read_logbook, table_stream
 
 
 def reasons_column(checks: Sequence[tuple[str, Column]]) -> Column:
@@ -99,18 +99,15 @@ def trip_validate(lb: Logbook, out: str) -> DataFrame:
 UPSERT_KEYS = {"fish_catch": ["ID"], "trip": TRIP_KEY, "unloading_data": ["ID"]}
 
 
-def upsert_table(spark: SparkSession, source: str, table: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def upsert_table(spark: SparkSession, source: str, table: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge the files of ``table`` under the folder ``source`` into the curated
     table ``out/target``, resumable through ``out/checkpoint``.
 
-    ``source`` holds ``<table>.parquet`` files or folders (one or more files
-    per batch, taken in order). Rerunning with the same ``out`` resumes after
-    the last committed batch.
+    ``source`` holds ``<table>.parquet`` (a file or a folder) or ``<table>-*.parquet`` files. Running
+    again with the same ``out`` takes only files that are new.
     """
-    return merge_stream(
-        spark, source, f"{table}*.parquet", schema_of(table), UPSERT_KEYS[table],
-        f"{out}/target", f"{out}/checkpoint", files_per_batch,
-    )
+    files = table_stream(spark, source, table, files_per_batch)
+    return merge_stream(files, UPSERT_KEYS[table], f"{out}/target", f"{out}/checkpoint")
 
 
 def logbook_table_load(
@@ -166,15 +163,15 @@ def trip_validate_job(spark: SparkSession, path: str, out: str | None = None) ->
 
 
 def catch_lines_upsert_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    return upsert_table(spark, path, "fish_catch", out or work_dir(spark, "catch_lines_upsert"))
+    return upsert_table(spark, path, "fish_catch", out or job_dir(spark, "catch_lines_upsert", path))
 
 
 def trip_upsert_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    return upsert_table(spark, path, "trip", out or work_dir(spark, "trip_upsert"))
+    return upsert_table(spark, path, "trip", out or job_dir(spark, "trip_upsert", path))
 
 
 def landing_lines_upsert_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    return upsert_table(spark, path, "unloading_data", out or work_dir(spark, "landing_lines_upsert"))
+    return upsert_table(spark, path, "unloading_data", out or job_dir(spark, "landing_lines_upsert", path))
 
 
 def logbook_table_load_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ session, as in tests) does the library make a folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -58,6 +59,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def job_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a restartable job on ``source``: the same one whenever it runs again."""
+    return work_dir(spark, f"{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}", fresh=False)
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """``(path, time)`` of the folders matching ``pattern`` whose last write was completed, in order of name."""
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    marks = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(conf).globStatus(marks) or []
+    return sorted((f.getPath().getParent().toString(), f.getModificationTime()) for f in found)
+
+
 def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder under the checkpoint root for one job's written tables.
 

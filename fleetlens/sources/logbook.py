@@ -76,6 +76,17 @@ class Logbook:
         return book
 
 
+def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of ``table`` in ``folder`` as a stream: a file or a folder ``<table>.parquet``, or files ``<table>-*.parquet``.
+
+    A file counts whenever it arrives, however old it is.
+    """
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{.parquet,-*.parquet}}")
+
+
 def read_logbook(spark: SparkSession, path: str, fmt: str = "parquet") -> Logbook:
     """The logbook stored as one file or folder per table under ``path``.
 

@@ -5,8 +5,8 @@ state store (RocksDB, so state larger than memory spills to local disk and is
 checkpointed with the stream), and after every micro-batch publishes the
 complete current result to a snapshot table with ``foreachBatch``. The stream
 checkpoint makes a stopped job resume where it committed: no batch is lost
-and none is counted twice. Snapshot writes overwrite, so a replayed batch
-writes the same snapshot again.
+and none is counted twice. Snapshots are written in turn to two folders, so
+readers always find a complete one, and a replayed batch writes the same snapshot again.
 
 Resent lines (same ID) are dropped by a streaming deduplication on ID, whose
 state holds every ID seen; there is no lateness cutoff, so a line counts in
@@ -21,19 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import sum_weight
-from fleetlens.schemas import schema_of
-from fleetlens.sources.logbook import Logbook, read_logbook
-from fleetlens.session import work_dir
+from fleetlens.session import committed_folders, job_dir
+from fleetlens.sources.logbook import Logbook, read_logbook, table_stream
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def line_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files ``<table>*.parquet`` of the folder ``source`` as a stream, oldest first."""
-    reader = spark.readStream.schema(schema_of(table)).option("pathGlobFilter", f"{table}*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+def publish_snapshot(result: DataFrame, folder: str, batch_id: int) -> None:
+    """Write ``result`` next to the snapshot that readers use now; they turn to it once it is complete."""
+    result.write.mode("overwrite").parquet(f"{folder}/slot={batch_id % 2}")
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot that was completed last."""
+    path, _ = max(committed_folders(spark, f"{folder}/slot=*"), key=lambda found: found[1])
+    return spark.read.parquet(path)
 
 
 def run_to_snapshot(
@@ -45,14 +47,14 @@ def run_to_snapshot(
     """Run the streaming ``result`` over all available input and return the snapshot.
 
     ``result`` is emitted in complete mode; ``publish`` (default: overwrite
-    ``out/snapshot``) receives it after each batch. Progress and state live in
+    a new snapshot under ``out``) receives it after each batch. Progress and state live in
     ``out/checkpoint``, so calling this again with the same ``out`` resumes.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
     def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/snapshot")
+        publish_snapshot(batch, f"{out}/snapshot", batch_id)
 
     query = (
         result.writeStream.outputMode("complete")
@@ -62,22 +64,20 @@ def run_to_snapshot(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/snapshot") if publish is None else None
+    return latest_snapshot(spark, f"{out}/snapshot") if publish is None else None
 
 
 def catch_totals_stream(lines: DataFrame) -> DataFrame:
-    """Distinct catch lines and their total weight, over a stream of lines."""
-    return lines.dropDuplicates(["ID"]).groupBy().agg(
+    """Distinct catch lines, their total weight and its whole tonnes, over a stream of lines."""
+    totals = lines.dropDuplicates(["ID"]).groupBy().agg(
         F.count(F.lit(1)).alias("lines"), sum_weight("Weight").alias("total_weight")
     )
+    return totals.withColumn("total_t", F.coalesce(F.col("total_weight").cast("long"), F.lit(0).cast("long")))
 
 
 def catch_stream_totals(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     """Continuous headline catch totals: lines, weight and whole tonnes."""
-    snap = run_to_snapshot(spark, catch_totals_stream(line_stream(spark, source, "fish_catch", files_per_batch)), out)
-    return snap.select(
-        "lines", "total_weight", F.coalesce(F.col("total_weight").cast("long"), F.lit(0).cast("long")).alias("total_t")
-    )
+    return run_to_snapshot(spark, catch_totals_stream(table_stream(spark, source, "fish_catch", files_per_batch)), out)
 
 
 def catch_species_daily_stream(lines: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def catch_species_daily_stream(lines: DataFrame) -> DataFrame:
 def catch_stream_species_daily(spark: SparkSession, source: str, out: str,
                                files_per_batch: int | None = None) -> DataFrame:
     """Streaming catch per species and entry day; late entries count in their own day."""
-    stream = catch_species_daily_stream(line_stream(spark, source, "fish_catch", files_per_batch))
+    stream = catch_species_daily_stream(table_stream(spark, source, "fish_catch", files_per_batch))
     return run_to_snapshot(spark, stream, out)
 
 
@@ -112,7 +112,7 @@ def landing_stream_port_totals(spark: SparkSession, source: str, out: str, lb: L
                                files_per_batch: int | None = None) -> DataFrame:
     """Streaming landed weight per port; landing records are read as they are."""
     lb = read_logbook(spark, source) if lb is None else lb
-    stream = landing_port_stream(line_stream(spark, source, "unloading_data", files_per_batch), lb.unloading)
+    stream = landing_port_stream(table_stream(spark, source, "unloading_data", files_per_batch), lb.unloading)
     return run_to_snapshot(spark, stream, out)
 
 
@@ -150,8 +150,8 @@ def trip_report_incremental(spark: SparkSession, source: str, out: str, lb: Logb
 
     lb = read_logbook(spark, source) if lb is None else lb
     groups = report_line_groups(
-        line_stream(spark, source, "fish_catch", files_per_batch),
-        line_stream(spark, source, "unloading_data", files_per_batch),
+        table_stream(spark, source, "fish_catch", files_per_batch),
+        table_stream(spark, source, "unloading_data", files_per_batch),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -165,10 +165,10 @@ def trip_report_incremental(spark: SparkSession, source: str, out: str, lb: Logb
             F.col("k1").alias("UnloadingID"), F.col("w").alias("u"), F.col("n").alias("lines")
         )
         report = to_double(report_milli(lb, catch=catch, landings=landing))
-        report.write.mode("overwrite").parquet(f"{out}/report")
+        publish_snapshot(report, f"{out}/report", batch_id)
 
     run_to_snapshot(spark, groups, out, publish)
-    return spark.read.parquet(f"{out}/report")
+    return latest_snapshot(spark, f"{out}/report")
 
 
 # ---------------------------------------------------------------------------
@@ -176,19 +176,19 @@ def trip_report_incremental(spark: SparkSession, source: str, out: str, lb: Logb
 
 
 def catch_stream_totals_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    return catch_stream_totals(spark, path, out or work_dir(spark, "catch_stream_totals"))
+    return catch_stream_totals(spark, path, out or job_dir(spark, "catch_stream_totals", path))
 
 
 def catch_stream_species_daily_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    return catch_stream_species_daily(spark, path, out or work_dir(spark, "catch_stream_species_daily"))
+    return catch_stream_species_daily(spark, path, out or job_dir(spark, "catch_stream_species_daily", path))
 
 
 def landing_stream_port_totals_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    return landing_stream_port_totals(spark, path, out or work_dir(spark, "landing_stream_port_totals"))
+    return landing_stream_port_totals(spark, path, out or job_dir(spark, "landing_stream_port_totals", path))
 
 
 def trip_report_incremental_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    return trip_report_incremental(spark, path, out or work_dir(spark, "trip_report_incremental"))
+    return trip_report_incremental(spark, path, out or job_dir(spark, "trip_report_incremental", path))
 
 
 # ---------------------------------------------------------------------------

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 import shutil
+from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_rows
+from fleetlens.operators.upsert import current, merge_stream, write_batch
 from fleetlens.plans import curation, trip_report
 from fleetlens.schemas import TABLES
-from fleetlens.sources.logbook import read_logbook
+from fleetlens.sources.logbook import read_logbook, table_stream
 from fleetlens.streaming import jobs
 
 
@@ -62,11 +67,54 @@ def test_catch_upsert_resumes_and_reruns_without_change(spark, odd, tmp_path):
     expected = duck_rows(odd, curation.CATCH_LINES_UPSERT_SQL)
     assert_same_rows(merged.collect(), expected)
     # a full rerun from a fresh checkpoint into the same target changes nothing
-    again = curation.merge_stream(spark, src, "fish_catch*.parquet", merged.schema, ["ID"],
-                                  f"{out}/target", str(tmp_path / "fresh-checkpoint"), 2)
+    again = merge_stream(table_stream(spark, src, "fish_catch", 2), ["ID"], f"{out}/target", str(tmp_path / "fresh"))
     assert_same_rows(again.collect(), expected)
 
 
+def test_a_later_delivery_by_a_new_stream_changes_only_its_keys(spark, odd, tmp_path):
+    lines = pq.read_table(f"{odd}/fish_catch.parquet")
+    lines = lines.filter(pc.is_in(lines["ID"], pc.unique(lines["ID"])[:5])).to_pandas().drop_duplicates("ID")
+    first, later = lines.iloc[:4], lines.iloc[[2, 4]].assign(Weight=Decimal("77.000"))
+    schema = pq.read_schema(f"{odd}/fish_catch.parquet")
+    target = str(tmp_path / "target")
+    for number, rows in enumerate((first.iloc[:2], first.iloc[2:], later)):
+        folder = tmp_path / f"delivery{number}"
+        folder.mkdir()
+        pq.write_table(pa.Table.from_pandas(rows, schema, preserve_index=False), folder / "fish_catch.parquet")
+        files = table_stream(spark, str(folder), "fish_catch")
+        merged = merge_stream(files, ["ID"], target, str(tmp_path / f"stream{number}"), compact_after=1)
+    got = {r.ID: r.Weight for r in merged.collect()}
+    expected = dict(zip(lines["ID"], lines["Weight"])) | dict.fromkeys(later["ID"], Decimal("77.000"))
+    assert got == expected
+    # the same delivery written again, as after a failure, replaces itself
+    batch = merged.limit(2).withColumn("Weight", F.lit(1).cast("decimal(18,3)"))
+    for _ in range(2):
+        write_batch(batch, target, ["ID"], "retried-0")
+    after = current(spark, target, ["ID"], merged.schema)
+    assert after.count() == 5 and after.where("Weight = 1").count() == 2
+
+
+def test_tables_stored_as_folders_and_old_files_count(spark, odd, tmp_path):
+    """One table is a folder of part files, one of them dated long before the others."""
+    src = tmp_path / "src"
+    static_copy(odd, str(src), ("fish_catch",))
+    parts = src / "fish_catch.parquet"
+    parts.mkdir()
+    names = split_into_files(odd, "fish_catch", str(parts), 3, slice(0, 2))
+    expected = duck_rows(odd, "SELECT DISTINCT * FROM fish_catch")
+    curation.catch_lines_upsert_job(spark, str(src))
+    jobs.catch_stream_totals_job(spark, str(src))
+    late = split_into_files(odd, "fish_catch", str(parts), 3, slice(2, 3))[0]
+    month_ago = os.path.getmtime(names[0]) - 30 * 86400
+    os.utime(late, (month_ago, month_ago))
+    # a second run takes up where the first one stopped
+    assert_same_rows(curation.catch_lines_upsert_job(spark, str(src)).collect(), expected)
+    got = jobs.catch_stream_totals_job(spark, str(src))
+    assert_same_rows(got.collect(), duck_rows(odd, jobs.CATCH_STREAM_TOTALS_SQL))
+    report = jobs.trip_report_incremental_job(spark, str(src))
+    assert_same_rows(report.collect(), trip_report.trip_report(read_logbook(spark, odd)).collect())
+
+
 @pytest.mark.parametrize("table", ["trip", "unloading_data"])
 def test_other_upserts(spark, odd, tmp_path, table):
     src = str(tmp_path / "src")
