@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.text import column
@@ -158,10 +158,15 @@ def nearest_neighbours(
         return pd.concat([_best(inside, outside[i : i + 500], neighbours) for i in range(0, max(len(outside), 1), 500)])
 
     cell = ["part", "block", "query_block"]
-    found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInPandas(score, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select(
-        "query_id", "rank", "vec_id", "score"
+    found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInPandas(
+        score, "query_id long, losses array<double>, ids array<long>"
+    )
+    # A query has one short list per cell it visited: put them together, nearest first, ties by key.
+    lists = F.transform(F.arrays_zip("losses", "ids"), lambda x: F.struct(x["losses"].alias("loss"), x["ids"].alias("id")))
+    merged = found.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list(lists))).alias("near"))
+    ranked = merged.select("query_id", F.posexplode(F.slice("near", 1, neighbours)).alias("place", "near"))
+    return ranked.select(
+        "query_id", (F.col("place") + 1).alias("rank"), F.col("near.id").alias("vec_id"), (-F.col("near.loss")).alias("score")
     )
 
 
@@ -201,9 +206,9 @@ def _spread(rows: DataFrame, own: dict[int, int], other: dict[int, int], name: s
 
 
 def _best(inside: pd.DataFrame, outside: pd.DataFrame, neighbours: int) -> pd.DataFrame:
-    """The nearest rows of ``inside`` for each row of ``outside``, ties included in order of key."""
+    """The nearest rows of ``inside`` for each row of ``outside``: keys and negated scores, ties in order of key."""
     if not len(inside) or not len(outside):
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return pd.DataFrame({"query_id": [], "losses": [], "ids": []})
     ids, table = inside["id"].to_numpy(), np.stack(inside["v"].to_numpy())
     results = []
     rough = np.stack(outside["v"].to_numpy()) @ table.T
@@ -215,8 +220,8 @@ def _best(inside: pd.DataFrame, outside: pd.DataFrame, neighbours: int) -> pd.Da
         near = np.flatnonzero((products >= least - 1e-9 * max(1.0, abs(least))) & (products > -np.inf))
         exact = (table[near] * vector).sum(axis=1)
         first = np.lexsort((ids[near], -exact))[:neighbours]
-        results.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][first], "score": exact[first]}))
-    return pd.concat(results)
+        results.append((query, (-exact[first]).tolist(), ids[near][first].tolist()))
+    return pd.DataFrame(results, columns=["query_id", "losses", "ids"])
 
 
 def embedding_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
