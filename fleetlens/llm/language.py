@@ -92,7 +92,8 @@ def fit_language_model(
     """
     known = docs.select(column(text).alias("text"), column(language).alias("language"), F.xxhash64(column(key), column(text)).alias("h"))
     known = known.where("text is not null and language is not null")
-    sizes = known.groupBy("language").agg(F.count("*").alias("size"))
+    # One short row per language: far less than the model's own centroids. Broadcast, so that only drawn texts are shuffled.
+    sizes = F.broadcast(known.groupBy("language").agg(F.count("*").alias("size")))
     draw = F.pmod("h", F.lit(1_000_000)) < F.lit(1_000_000) * texts_per_language / F.col("size")
     sample = known.join(sizes, "language").where(draw).select("language", "text")
 
