@@ -172,37 +172,16 @@ def catch_per_unit_effort(lb: Logbook) -> DataFrame:
 def species_cooccurrence(lb: Logbook) -> DataFrame:
     """How many fishing sets contain each pair of species (SpecieA < SpecieB).
 
-    Computed as the Gram matrix of the set-by-species indicator matrix, without
-    generating pair rows per set:
-
-    1. each set becomes one indicator row over the species present in the data
-       (a list bounded by the species lookup plus unknown IDs), and identical
-       rows are counted once with their multiplicity ``n``;
-    2. each indicator row is repeated once per species ``a`` it contains (work
-       linear in the species of a set), and the indicator columns are summed
-       per ``a``, weighted by ``n``: row ``a`` of the matrix, one column per
-       species;
-    3. the small matrix is unpivoted into (SpecieA, SpecieB, sets) for A < B.
+    Each set becomes the sorted list of its species. Sets with equal lists are counted first, so pairs are
+    made once per distinct list, not per set, and unknown species IDs widen nothing.
     """
-    pairs_in_sets = lb.fish_catch.select("FishingSetID", "FishSpecieID").distinct()
-    species = sorted(r[0] for r in pairs_in_sets.select("FishSpecieID").distinct().collect())
-    if len(species) < 2:
-        return lb.spark.createDataFrame([], "SpecieA bigint, SpecieB bigint, sets bigint")
-    cols = [f"s{i}" for i in range(len(species))]
-    matrix = pairs_in_sets.groupBy("FishingSetID").pivot("FishSpecieID", species).agg(F.lit(1))
-    flags = [F.coalesce(F.col(f"`{s}`"), F.lit(0)).alias(c) for s, c in zip(species, cols)]
-    signatures = matrix.select(*flags).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    present = F.array(*[F.when(F.col(c) == 1, F.lit(i)) for i, c in enumerate(cols)])
-    per_species = signatures.select(F.explode(present).alias("a"), *cols, "n").where(F.col("a").isNotNull())
-    gram = per_species.groupBy("a").agg(*[F.sum(F.col("n") * F.col(c)).alias(c) for c in cols])
-    cells = ", ".join(f"{j}, {c}" for j, c in enumerate(cols))
-    long_form = gram.selectExpr("a", f"stack({len(cols)}, {cells}) AS (b, sets)")
-    ids = F.array(*[F.lit(s).cast("long") for s in species])
-    return long_form.where((F.col("a") < F.col("b")) & (F.col("sets") > 0)).select(
-        F.element_at(ids, F.col("a") + 1).alias("SpecieA"),
-        F.element_at(ids, F.col("b") + 1).alias("SpecieB"),
-        F.col("sets").cast("long").alias("sets"),
-    )
+    species = F.array_sort(F.collect_set("FishSpecieID"))
+    lists = lb.fish_catch.groupBy("FishingSetID").agg(species.alias("species")).where(F.size("species") > 1)
+    counted = lists.groupBy("species").agg(F.count(F.lit(1)).alias("n"))
+    first = counted.select("n", "species", F.posexplode("species").alias("place", "SpecieA"))
+    later = F.slice("species", F.col("place") + 2, F.size("species"))
+    pairs = first.select("n", "SpecieA", F.explode(later).alias("SpecieB"))
+    return pairs.groupBy("SpecieA", "SpecieB").agg(F.sum("n").alias("sets"))
 
 
 def _weight_histogram(lb: Logbook, positive_only: bool = False) -> DataFrame:

@@ -95,6 +95,60 @@ def trip_validate(lb: Logbook, out: str) -> DataFrame:
     return split_valid(checked, TRIP_KEY, schema_of("trip").fieldNames(), out)
 
 
+# Each table's references, as parent table and columns; parents come before their children.
+REFERENCES: dict[str, list[tuple[str, list[str]]]] = {
+    "vessel": [],
+    "fish_specie": [],
+    "fish_size": [],
+    "port": [],
+    "pier": [],
+    "trip": [("vessel", ["VesselID"])],
+    "fishing_zone": [("trip", TRIP_KEY)],
+    "unloading": [("trip", TRIP_KEY), ("port", ["PortID"]), ("pier", ["PierID"])],
+    "fishing_set": [("fishing_zone", ["FishingZoneID"])],
+    "fish_catch": [("fishing_set", ["FishingSetID"]), ("fish_specie", ["FishSpecieID"]), ("fish_size", ["FishSizeID"])],
+    "unloading_data": [("unloading", ["UnloadingID"])],
+}
+
+
+def build_curated_logbook(lb: Logbook, out: str) -> DataFrame:
+    """Write a copy of the logbook in which every reference finds its parent; return one row of counts per table.
+
+    Identical rows count as one. ``out/curated`` gets the rows whose references all find a kept row (a NULL
+    refers to nothing), ``out/quarantine`` the others with the parent tables that ``failed``.
+    """
+    spark, counts = lb.spark, None
+    for table, references in REFERENCES.items():
+        columns = schema_of(table).fieldNames()
+        rows = lb[table].groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+        failed = []
+        for parent, refers in references:
+            kept = spark.read.parquet(f"{out}/curated/{parent}.parquet")
+            names = refers if parent == "trip" else ["ID"]
+            keys = kept.select(*[F.col(n).alias(f"{parent}.{n}") for n in names]).distinct()
+            found = [F.col(c) == F.col(f"`{parent}.{n}`") for c, n in zip(refers, names)]
+            rows = rows.join(keys, found, "left")
+            given = F.concat(*[F.col(c).cast("string") for c in refers]).isNotNull()
+            failed.append(F.when(given & F.col(f"`{parent}.{names[0]}`").isNull(), F.lit(parent)))
+        reasons = F.array_compact(F.array(*failed)) if failed else F.array()
+        rows.select(*columns, "copies", reasons.cast("array<string>").alias("failed")).write.parquet(f"{out}/checked/{table}")
+        checked = spark.read.parquet(f"{out}/checked/{table}")
+        fits = F.size("failed") == 0
+        checked.where(fits).select(*columns).write.parquet(f"{out}/curated/{table}.parquet")
+        checked.where(~fits).select(*columns, "failed").write.parquet(f"{out}/quarantine/{table}.parquet")
+        row = checked.agg(
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
+            F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_rows"),
+            F.count_if(~fits).alias("rejected_rows"), F.count_if(fits).alias("kept_rows"),
+        ).select(F.lit(table).alias("table_name"), "*")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
+
+
+def logbook_curated_build_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    return build_curated_logbook(read_logbook(spark, path), out or work_dir(spark, "curated-logbook"))
+
+
 # Key of each curated table that batches are merged by.
 UPSERT_KEYS = {"fish_catch": ["ID"], "trip": TRIP_KEY, "unloading_data": ["ID"]}
 

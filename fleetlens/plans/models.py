@@ -13,6 +13,8 @@ executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -70,41 +72,41 @@ def trip_features(lb: Logbook) -> DataFrame:
     )
 
 
-def is_holdout(fraction_pct: int = 20):
-    """Deterministic held-out split by a hash of the trip key."""
-    return F.pmod(F.xxhash64(*TRIP_KEY), F.lit(100)) < fraction_pct
-
+def landed_weight_model(lb: Logbook, seed: int = 7, flag_sigmas: float = 3.0, folds: int = 3) -> DataFrame:
+    """Predict every trip's landed weight with a gradient-boosted regressor that hasn't seen the trip.
 
-def landed_weight_model(lb: Logbook, seed: int = 7, flag_sigmas: float = 3.0) -> DataFrame:
-    """Fit a gradient-boosted regressor of landed weight on the training trips
-    and score every trip. A trip is flagged when its landed weight differs from
-    the prediction by more than ``flag_sigmas`` held-out RMSEs.
+    Trips are dealt to ``folds`` by a hash of their key, and each fold is scored by a model of the others, so an
+    odd landing can't hide by having been learned. The logarithm of the weight is learned, so that a few landings
+    with misplaced decimals don't rule the fit. A trip is flagged when that logarithm
+    differs from the prediction by more than ``flag_sigmas`` root mean squared errors.
 
     Columns: VesselID, TripNumber, caught_weight, landed_weight,
-    predicted_landed, residual, holdout, flagged.
+    predicted_landed, residual, fold, flagged.
     """
     from fleetlens.session import checkpoint_root
 
     checkpoint_root(lb.spark)
     # the learner passes over its input many times: cut the feature lineage once
-    data = trip_features(lb).withColumn("holdout", is_holdout()).checkpoint()
+    data = trip_features(lb).withColumn("log_label", F.log1p(F.greatest("label", F.lit(0.0)))).withColumn("fold", F.pmod(F.xxhash64(*TRIP_KEY), F.lit(folds)).cast("int")).checkpoint()
     assembler = VectorAssembler(inputCols=TRIP_FEATURES, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=25, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[assembler, gbt]).fit(data.where(~F.col("holdout")))
-    scored = model.transform(data)
-    rmse = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse").evaluate(
-        scored.where(F.col("holdout"))
-    )
-    residual = F.col("label") - F.col("prediction")
+    gbt = GBTRegressor(featuresCol="features", labelCol="log_label", maxIter=25, maxDepth=4, seed=seed)
+    learner = Pipeline(stages=[assembler, gbt])
+    parts = [learner.fit(data.where(F.col("fold") != k)).transform(data.where(F.col("fold") == k)) for k in range(folds)]
+    scored = reduce(DataFrame.unionByName, parts)
+    rmse = RegressionEvaluator(labelCol="log_label", predictionCol="prediction", metricName="rmse").evaluate(scored)
+    predicted, off = F.expm1("prediction"), F.abs(F.col("log_label") - F.col("prediction"))
     return scored.select(
-        *TRIP_KEY, "caught_weight", "landed_weight", F.col("prediction").alias("predicted_landed"),
-        residual.alias("residual"), "holdout", (F.abs(residual) > F.lit(flag_sigmas * rmse)).alias("flagged"),
+        *TRIP_KEY, "caught_weight", "landed_weight", predicted.alias("predicted_landed"),
+        (F.col("label") - predicted).alias("residual"), "fold", (off > F.lit(flag_sigmas * rmse)).alias("flagged"),
     )
 
 
-def _shares(per_vessel: DataFrame, key: str, prefix: str) -> tuple[DataFrame, list[str]]:
-    """Pivot per-vessel weights by ``key`` into share columns (values listed
-    from the data; the list is bounded by the lookup table behind ``key``)."""
+def _shares(per_vessel: DataFrame, key: str, prefix: str, known: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Pivot per-vessel weights by ``key`` into share columns: one for each ID of the lookup table
+    ``known`` that occurs, and one for all other IDs together."""
+    listed = known.select(F.col("ID").alias(key), F.lit(True).alias("listed"))
+    one = F.when(F.col("listed"), F.col(key)).otherwise(F.lit(-1)).alias(key)
+    per_vessel = per_vessel.join(listed, key, "left").groupBy("VesselID", one).agg(F.sum("w").alias("w"))
     values = sorted(r[0] for r in per_vessel.select(key).distinct().collect())
     wide = per_vessel.groupBy("VesselID").pivot(key, values).agg(F.first("w")).na.fill(0.0)
     total = sum((F.col(f"`{v}`") for v in values), F.lit(0.0))
@@ -124,8 +126,8 @@ def vessel_mix(lb: Logbook) -> tuple[DataFrame, list[str]]:
     )
     by_species = per_set.groupBy("VesselID", "FishSpecieID").agg(F.sum("Weight").cast("double").alias("w"))
     by_size = per_set.groupBy("VesselID", "FishSizeID").agg(F.sum("Weight").cast("double").alias("w"))
-    species, species_cols = _shares(by_species, "FishSpecieID", "species")
-    sizes, size_cols = _shares(by_size, "FishSizeID", "size")
+    species, species_cols = _shares(by_species, "FishSpecieID", "species", lb.fish_specie)
+    sizes, size_cols = _shares(by_size, "FishSizeID", "size", lb.fish_size)
     mix = species.join(sizes.drop("catch_weight"), "VesselID").na.fill(0.0)
     return mix, species_cols + size_cols
 

@@ -146,6 +146,21 @@ def daily_vessels_at_sea(lb: Logbook) -> DataFrame:
     return days.groupBy("day").agg(F.count_distinct("VesselID").alias("vessels"))
 
 
+def vessel_season_calendar(lb: Logbook) -> DataFrame:
+    """Days at sea per vessel and month, each day counted once however many trips cover it.
+
+    A trip gives one row per month it touches, with a bit set for each of its days there. Joining
+    the bits of all trips counts shared days once, without a row per day.
+    """
+    start, end = F.to_date("DateStart"), F.to_date("DateEnd")
+    months = lb.trip.where("DateStart <= DateEnd").select(
+        "VesselID", start.alias("first"), end.alias("last"),
+        F.explode(F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    days = F.expr("shiftleft(2L, day(least(last, last_day(month)))) - shiftleft(1L, day(greatest(first, month)))")
+    return months.groupBy("VesselID", "month").agg(F.bit_count(F.bit_or(days)).cast("long").alias("days_at_sea"))
+
+
 def _trip_catch_totals(lb: Logbook) -> DataFrame:
     trips = distinct_trips(lb).select(*TRIP_KEY, "DateStart")
     return trips.join(trip_catch(lb), TRIP_KEY, "left").select(
@@ -156,12 +171,11 @@ def _trip_catch_totals(lb: Logbook) -> DataFrame:
 def vessel_trip_running_catch(lb: Logbook) -> DataFrame:
     """Each trip's catch and the vessel's running catch in departure order.
 
-    Blocked by departure year, so a vessel with very many trips is still
-    summed over many tasks.
+    One window per vessel: its trips are bounded by the days it has been in service.
     """
     totals = _trip_catch_totals(lb)
     order = [F.col("DateStart").asc_nulls_last(), F.col("TripNumber").asc()]
-    out = running_sum(totals, ["VesselID"], order, "trip_catch", "running_catch", block=F.year("DateStart"))
+    out = running_sum(totals, ["VesselID"], order, "trip_catch", "running_catch")
     return out.select(*TRIP_KEY, "DateStart", "trip_catch", "running_catch")
 
 
@@ -243,6 +257,7 @@ trips_without_landing_job = _job(trips_without_landing)
 trip_number_gaps_job = _job(trip_number_gaps)
 overlapping_trips_job = _job(overlapping_trips)
 daily_vessels_at_sea_job = _job(daily_vessels_at_sea)
+vessel_season_calendar_job = _job(vessel_season_calendar)
 vessel_trip_running_catch_job = _job(vessel_trip_running_catch)
 trip_rank_by_catch_job = _job(trip_rank_by_catch)
 vessel_last_trip_job = _job(vessel_last_trip)
@@ -308,6 +323,12 @@ d AS (SELECT VesselID, CAST(unnest(generate_series(CAST(DateStart AS DATE), CAST
                             AS DATE) AS day FROM t)
 SELECT day, count(DISTINCT VesselID) AS vessels FROM d GROUP BY 1"""
 
+VESSEL_SEASON_CALENDAR_SQL = """
+WITH d AS (
+  SELECT DISTINCT VesselID, CAST(unnest(generate_series(CAST(DateStart AS DATE), CAST(DateEnd AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM trip WHERE DateStart <= DateEnd)
+SELECT VesselID, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS days_at_sea FROM d GROUP BY 1, 2"""
+
 _TRIP_TOTALS = f"""
 WITH {_T}, {_TRIP_CATCH}, x AS (
   SELECT t.VesselID, t.TripNumber, t.DateStart, CAST(coalesce(tc.caught, 0) AS DECIMAL(38,3)) AS trip_catch

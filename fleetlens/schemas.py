@@ -29,6 +29,9 @@ TABLE_DDL: dict[str, str] = {
 
 TABLES: tuple[str, ...] = tuple(TABLE_DDL)
 
+# A table that not every logbook has: which landing took a fishing set's catch.
+EXTRA_DDL: dict[str, str] = {"unloading_set": "FishingSetID bigint, UnloadingID bigint"}
+
 # Tables whose size does not grow with the fleet: lookups of species, sizes,
 # ports and piers.
 LOOKUP_TABLES: tuple[str, ...] = ("fish_specie", "fish_size", "port", "pier")
@@ -51,7 +54,7 @@ _TYPES = {
 def schema_of(table: str) -> T.StructType:
     """The declared ``StructType`` of a logbook table (no session needed)."""
     fields = []
-    for column in TABLE_DDL[table].split(", "):
+    for column in (TABLE_DDL | EXTRA_DDL)[table].split(", "):
         name, type_name = column.split(" ", 1)
         fields.append(T.StructField(name, _TYPES[type_name], True))
     return T.StructType(fields)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.schemas import TABLES, schema_of
+from fleetlens.schemas import EXTRA_DDL, TABLES, schema_of
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -39,14 +39,14 @@ class Logbook:
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in TABLES:
+        if name not in TABLES and name not in EXTRA_DDL:
             raise KeyError(f"unknown logbook table {name!r}")
         if name not in self._frames:
             self._frames[name] = conform(self._loader(name), name)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or (name not in TABLES and name not in EXTRA_DDL):
             raise AttributeError(name)
         return self[name]
 
@@ -58,6 +58,12 @@ class Logbook:
             other._frames[name] = conform(df, name)
         return other
 
+    def stored(self, folder: str) -> "Logbook":
+        """Write the tables to ``folder`` and return the logbook read from there: what is built on it sees one state."""
+        for name in TABLES:
+            self[name].write.parquet(f"{folder}/{name}.parquet")
+        return read_logbook(self.spark, folder)
+
     def register_views(self, names: Iterable[str] = TABLES) -> None:
         """Register the tables as temporary views under their own names."""
         for name in names:

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from fleetlens.schemas import TABLES
+from fleetlens.schemas import EXTRA_DDL, TABLES
 from fleetlens.session import build_session
 
 
@@ -51,7 +51,7 @@ def duck_rows(folder: str, sql: str, params: dict | None = None) -> list[tuple]:
     """Run ``sql`` in DuckDB over the logbook Parquet files of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in [*TABLES, *EXTRA_DDL]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rows = con.execute(sql, params or {}).fetchall()
     con.close()

@@ -136,6 +136,7 @@ def test_dashboard_refresh_writes_every_dataset(spark, tmp_path):
     row = page.dashboard_refresh(logbook(spark), out, dt.date(2024, 7, 1)).first()
     assert row.asDict() == {"active_vessels": 4, "trip_count": 4, "total_catch_t": 100, "total_unloaded_t": 93,
                             "start_date": dt.date(2024, 5, 1), "end_date": dt.date(2024, 7, 1)}
+    out = page.latest_refresh(spark, out).removeprefix("file:")
     assert set(os.listdir(out)) >= {"trip_report_display", "weight_per_vessel", "cumulative_weight_per_vessel",
                                     "species_share", "trips_per_vessel", "headline_labels"}
     labels = {r.figure: r.Label for r in spark.read.parquet(f"{out}/headline_labels").collect()}
