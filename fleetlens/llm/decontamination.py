@@ -21,8 +21,9 @@ from fleetlens.llm.text import column, free_name, map_texts
 
 WINDOW_WORDS = 13
 BLOCK_WORDS = 2
-# Benchmark text per search table; a larger benchmark is searched for in several tables.
-TABLE_CHARS = 20_000_000
+# Benchmark text per search table, which takes about 160 times as many bytes of memory. A larger benchmark is
+# searched for in several tables.
+TABLE_CHARS = 2_000_000
 
 # ASCII letters in lower case, digits and all bytes above ASCII make up words; the rest parts them.
 WORD_BYTES = bytes(
@@ -128,7 +129,7 @@ def find_benchmark_text(
     source = column(item_text)
     total = benchmark.agg(F.sum(F.length(source))).first()[0] or 0
     parts = max(1, math.ceil(total / table_chars))
-    slices = benchmark.select(column(item).cast("string"), source.cast("binary"), F.pmod(F.xxhash64(source), F.lit(parts)))
+    slices = benchmark.select(column(item).cast("string"), source.cast("binary"), F.pmod(F.xxhash64(column(item), source), F.lit(parts)))
     names = [f"{parts_name}{n}" for n in range(parts)]
     frame = docs
     for number, name in enumerate(names):
