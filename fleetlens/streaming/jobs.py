@@ -15,8 +15,6 @@ its own group however late it arrives.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,33 +36,23 @@ def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def run_to_snapshot(
-    spark: SparkSession,
-    result: DataFrame,
-    out: str,
-    publish: Callable[[DataFrame, int], None] | None = None,
-) -> DataFrame | None:
+def run_to_snapshot(spark: SparkSession, result: DataFrame, out: str) -> DataFrame:
     """Run the streaming ``result`` over all available input and return the snapshot.
 
-    ``result`` is emitted in complete mode; ``publish`` (default: overwrite
-    a new snapshot under ``out``) receives it after each batch. Progress and state live in
-    ``out/checkpoint``, so calling this again with the same ``out`` resumes.
+    ``result`` is emitted in complete mode and published as a new snapshot under ``out`` after each batch.
+    Progress and state live in ``out/checkpoint``, so calling this again with the same ``out`` resumes.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(batch, f"{out}/snapshot", batch_id)
-
     query = (
         result.writeStream.outputMode("complete")
-        .foreachBatch(publish or overwrite)
+        .foreachBatch(lambda batch, batch_id: publish_snapshot(batch, f"{out}/snapshot", batch_id))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return latest_snapshot(spark, f"{out}/snapshot") if publish is None else None
+    return latest_snapshot(spark, f"{out}/snapshot")
 
 
 def catch_totals_stream(lines: DataFrame) -> DataFrame:
@@ -116,61 +104,6 @@ def landing_stream_port_totals(spark: SparkSession, source: str, out: str, lb: L
     return run_to_snapshot(spark, stream, out)
 
 
-def report_line_groups(catch: DataFrame, landing: DataFrame) -> DataFrame:
-    """Catch and landing lines as one stream of additive groups.
-
-    Catch lines are summed per (set, species, size) and landing lines per
-    landing, in thousandths of a tonne, with their line counts; every line counts, repeats included, as
-    the trip report counts them. The groups are order-independent sums.
-    """
-    c = catch.select(
-        F.lit("catch").alias("kind"), F.col("FishingSetID").alias("k1"), F.col("FishSpecieID").alias("k2"),
-        F.col("FishSizeID").alias("k3"), "Weight",
-    )
-    u = landing.select(
-        F.lit("landing").alias("kind"), F.col("UnloadingID").alias("k1"), F.lit(None).cast("long").alias("k2"),
-        F.lit(None).cast("long").alias("k3"), "Weight",
-    )
-    from fleetlens.plans.trip_report import milli
-
-    return c.unionByName(u).groupBy("kind", "k1", "k2", "k3").agg(
-        F.sum(milli("Weight")).alias("w"), F.count(F.lit(1)).alias("n")
-    )
-
-
-def trip_report_incremental(spark: SparkSession, source: str, out: str, lb: Logbook | None = None,
-                            files_per_batch: int | None = None) -> DataFrame:
-    """Keep the trip report snapshot current as catch and landing lines arrive.
-
-    The line groups are maintained by the stream; after each batch the report
-    is rebuilt from them and the other (static) tables and written to
-    ``out/report``. Its result equals ``trip_report`` over the full tables.
-    """
-    from fleetlens.plans.trip_report import report_milli, to_double
-
-    lb = read_logbook(spark, source) if lb is None else lb
-    groups = report_line_groups(
-        table_stream(spark, source, "fish_catch", files_per_batch),
-        table_stream(spark, source, "unloading_data", files_per_batch),
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/groups")
-        stored = spark.read.parquet(f"{out}/groups")
-        catch = stored.where(F.col("kind") == "catch").select(
-            F.col("k1").alias("FishingSetID"), F.col("k2").alias("FishSpecieID"), F.col("k3").alias("FishSizeID"),
-            "w", F.col("n").alias("k"),
-        )
-        landing = stored.where(F.col("kind") == "landing").select(
-            F.col("k1").alias("UnloadingID"), F.col("w").alias("u"), F.col("n").alias("lines")
-        )
-        report = to_double(report_milli(lb, catch=catch, landings=landing))
-        publish_snapshot(report, f"{out}/report", batch_id)
-
-    run_to_snapshot(spark, groups, out, publish)
-    return latest_snapshot(spark, f"{out}/report")
-
-
 # ---------------------------------------------------------------------------
 # jobs over a logbook folder
 
@@ -187,10 +120,6 @@ def landing_stream_port_totals_job(spark: SparkSession, path: str, out: str | No
     return landing_stream_port_totals(spark, path, out or job_dir(spark, "landing_stream_port_totals", path))
 
 
-def trip_report_incremental_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    return trip_report_incremental(spark, path, out or job_dir(spark, "trip_report_incremental", path))
-
-
 # ---------------------------------------------------------------------------
 # Reference statements (DuckDB dialect) that the tests compare the jobs with.
 

@@ -17,7 +17,7 @@ from fleetlens.operators.upsert import current, merge_stream, write_batch
 from fleetlens.plans import curation, trip_report
 from fleetlens.schemas import TABLES
 from fleetlens.sources.logbook import read_logbook, table_stream
-from fleetlens.streaming import jobs
+from fleetlens.streaming import jobs, live_report
 
 
 def split_into_files(src: str, table: str, dst: str, parts: int, take: slice = slice(None)) -> list[str]:
@@ -111,7 +111,7 @@ def test_tables_stored_as_folders_and_old_files_count(spark, odd, tmp_path):
     assert_same_rows(curation.catch_lines_upsert_job(spark, str(src)).collect(), expected)
     got = jobs.catch_stream_totals_job(spark, str(src))
     assert_same_rows(got.collect(), duck_rows(odd, jobs.CATCH_STREAM_TOTALS_SQL))
-    report = jobs.trip_report_incremental_job(spark, str(src))
+    report = live_report.trip_report_incremental_job(spark, str(src))
     assert_same_rows(report.collect(), trip_report.trip_report(read_logbook(spark, odd)).collect())
 
 
@@ -154,14 +154,31 @@ def test_stream_species_daily_and_port_totals(spark, odd, tmp_path):
     assert_same_rows(ports, duck_rows(odd, jobs.LANDING_STREAM_PORT_TOTALS_SQL))
 
 
-def test_incremental_report_equals_full_report(spark, odd, tmp_path):
+@pytest.mark.parametrize("rebuild_every", [2, 20])
+def test_incremental_report_equals_full_report(spark, odd, tmp_path, monkeypatch, rebuild_every):
+    monkeypatch.setattr(live_report, "REBUILD_EVERY", rebuild_every)
     src = str(tmp_path / "src")
     static_copy(odd, src, ("fish_catch", "unloading_data"))
     split_into_files(odd, "fish_catch", src, 4, slice(0, 2))
     split_into_files(odd, "unloading_data", src, 4, slice(0, 1))
     out = str(tmp_path / "report")
-    jobs.trip_report_incremental(spark, src, out, files_per_batch=1)
+    live_report.trip_report_incremental(spark, src, out, files_per_batch=1)
     split_into_files(odd, "fish_catch", src, 4, slice(2, 4))
     split_into_files(odd, "unloading_data", src, 4, slice(1, 4))
-    got = jobs.trip_report_incremental(spark, src, out, files_per_batch=1)
+    got = live_report.trip_report_incremental(spark, src, out, files_per_batch=1)
     assert_same_rows(got.collect(), trip_report.trip_report(read_logbook(spark, odd)).collect())
+
+
+def test_one_new_line_rewrites_the_report_of_its_trip_number_only(spark, odd, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "report")
+    static_copy(odd, src, ())
+    before = live_report.trip_report_incremental(spark, src, out)
+    number = before.where("FishSize is not null").agg(F.min("TripNumber")).first()[0]
+    lb = read_logbook(spark, odd)
+    line = lb.fish_catch.join(trip_report.catch_rows(lb).where(F.col("TripNumber") == number), "FishingSetID", "left_semi")
+    one = line.join(lb.fish_specie.selectExpr("ID AS FishSpecieID"), "FishSpecieID", "left_semi").select(*lb.fish_catch.columns).limit(1).toArrow()
+    pq.write_table(one.cast(pq.read_schema(f"{odd}/fish_catch.parquet")), f"{src}/fish_catch-new.parquet")
+    after = live_report.trip_report_incremental(spark, src, out)
+    assert {r.TripNumber for r in spark.read.parquet(f"{out}/report/batch=1").collect()} == {number}
+    both = read_logbook(spark, odd).replace(fish_catch=lb.fish_catch.unionByName(spark.read.parquet(f"{src}/fish_catch-new.parquet")))
+    assert_same_rows(after.collect(), trip_report.trip_report(both).collect())
