@@ -75,8 +75,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     cores = anchors.groupBy("core").agg(
         F.count("*").alias("anchors"), (F.min("whole") == F.max("whole")).alias("alike")
     ).where("anchors > 1").drop("anchors")
-    written = work_dir(spark, "repeated-anchors")
-    anchors.join(cores, "core").write.mode("overwrite").parquet(written)
+    written = f"{work_dir(spark, 'repeated-anchors')}/rows"
+    anchors.join(cores, "core").write.parquet(written)
     shared = spark.read.parquet(written)
 
     sample = F.min(F.struct("doc", "at", "left", "right")).alias("one")
