@@ -3,7 +3,7 @@
 The target is stored merge-on-read: each delivery is written, one row per key, into a folder of its own,
 ``_batch=<number>/_origin=<stream and batch>``. The current table is, per key, the row of the delivery with the highest
 number. Numbers rise with every delivery to the target, whichever stream it comes by, so the latest one
-wins. A delivery that is written again after a failure keeps its number and replaces itself.
+wins. A delivery that is written again after a failure keeps its number, and only its last complete write counts.
 
 Deliveries come from a Structured Streaming file source through ``foreachBatch``: the stream's checkpoint
 records which ones are done, so a restarted job skips them. When many have piled up, the merged table is
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.session import committed_folders
+from fleetlens.session import last_written, write_new
 
 BATCH_COLUMN = "_batch"
 ORIGIN_COLUMN = "_origin"
@@ -29,8 +29,8 @@ COMPACT_AFTER = 20
 
 def _deliveries(spark: SparkSession, target: str) -> list[tuple[int, str, str]]:
     """``(number, origin, path)`` of all completed deliveries, oldest first."""
-    folders = committed_folders(spark, f"{target}/{BATCH_COLUMN}=*/{ORIGIN_COLUMN}=*")
-    parts = [(path, path.split("/")[-2:]) for path, _ in folders]
+    folders = last_written(spark, f"{target}/{BATCH_COLUMN}=*/{ORIGIN_COLUMN}=*")
+    parts = [(path, folder.split("/")[-2:]) for folder, path in folders.items()]
     return [(int(number.split("=")[1]), origin.split("=")[1], path) for path, (number, origin) in parts]
 
 
@@ -42,7 +42,7 @@ def write_batch(batch: DataFrame, target: str, keys: Sequence[str], origin: str,
     rows = latest.select(*[F.col(f"_row.{c}").alias(c) if c in values else F.col(c) for c in batch.columns if c not in newest])
     known = _deliveries(batch.sparkSession, target)
     number = next((n for n, o, _ in known if o == origin), max([n for n, _, _ in known], default=0) + 1)
-    rows.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={number:020d}/{ORIGIN_COLUMN}={origin}")
+    write_new(rows, f"{target}/{BATCH_COLUMN}={number:020d}/{ORIGIN_COLUMN}={origin}")
 
 
 def current(spark: SparkSession, target: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
@@ -63,7 +63,7 @@ def compact(spark: SparkSession, target: str, keys: Sequence[str], schema: T.Str
     """Write the merged table as a snapshot, from which reading starts. Older folders stay until someone removes them."""
     number = max([n for n, _, _ in _deliveries(spark, target)], default=0) + 1
     merged = current(spark, target, keys, schema)
-    merged.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={number:020d}/{ORIGIN_COLUMN}={SNAPSHOT}")
+    write_new(merged, f"{target}/{BATCH_COLUMN}={number:020d}/{ORIGIN_COLUMN}={SNAPSHOT}")
 
 
 def merge_stream(

@@ -40,10 +40,10 @@ def split_valid(checked: DataFrame, keys: Sequence[str], columns: Sequence[str],
     """Write valid rows to ``out/curated`` and the rest with reasons to
     ``out/quarantine``; return (keys, is_valid, reasons) read back."""
     checked = checked.withColumn("is_valid", F.size("reasons") == 0)
-    checked.write.mode("overwrite").parquet(f"{out}/_checked")
+    checked.write.parquet(f"{out}/_checked")
     stored = checked.sparkSession.read.parquet(f"{out}/_checked")
-    stored.where(F.col("is_valid")).select(*columns).write.mode("overwrite").parquet(f"{out}/curated")
-    stored.where(~F.col("is_valid")).select(*columns, "reasons").write.mode("overwrite").parquet(f"{out}/quarantine")
+    stored.where(F.col("is_valid")).select(*columns).write.parquet(f"{out}/curated")
+    stored.where(~F.col("is_valid")).select(*columns, "reasons").write.parquet(f"{out}/quarantine")
     spark = checked.sparkSession
     valid = spark.read.parquet(f"{out}/curated").select(
         *keys, F.lit(True).alias("is_valid"), F.array().cast("array<string>").alias("reasons")
@@ -189,7 +189,7 @@ def logbook_table_load(
             df = files[name]
         else:
             df = conform(read_table_jdbc(spark, url, name, properties or {}, partitions), name)
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
         counts.append(
             spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows_written"))
             .select(F.lit(name).alias("table_name"), "rows_written")

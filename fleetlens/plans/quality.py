@@ -173,8 +173,8 @@ def orphan_references_table_job(spark: SparkSession, path: str, out: str | None
     """Write the reference counts to a data-quality table and return it as written."""
     from fleetlens.session import work_dir
 
-    target = out or work_dir(spark, "orphan_references")
-    orphan_references(read_logbook(spark, path)).write.mode("overwrite").parquet(target)
+    target = out or f"{work_dir(spark, 'orphan_references')}/rows"
+    orphan_references(read_logbook(spark, path)).write.parquet(target)
     return spark.read.parquet(target)
 
 

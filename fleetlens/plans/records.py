@@ -55,6 +55,6 @@ def trip_records(lb: Logbook) -> DataFrame:
 def trip_record_export_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Write one JSON record per trip, NULL fields kept, and return the records read back."""
     records = trip_records(read_logbook(spark, path))
-    target = out or work_dir(spark, "trip-records")
+    target = out or f"{work_dir(spark, 'trip-records')}/rows"
     export_records(records, target)
     return read_records(spark, target, records)

@@ -12,9 +12,10 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution (runtime join
 # strategy, partition coalescing, skew splitting), UTC wall-clock time, no UI.
@@ -72,6 +73,18 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[tuple[str, int]
     return sorted((f.getPath().getParent().toString(), f.getModificationTime()) for f in found)
 
 
+def write_new(rows: DataFrame, folder: str) -> str:
+    """Write ``rows`` to a new folder ``attempt=<time>`` in ``folder`` and return its path. Nothing is ever replaced."""
+    path = f"{folder}/attempt={time.time_ns():020d}"
+    rows.write.parquet(path)
+    return path
+
+
+def last_written(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Each folder matching ``pattern`` that ``write_new`` has completed a write in, in order of name, and the latest such write."""
+    return {path.rsplit("/", 1)[0]: path for path, _ in committed_folders(spark, f"{pattern}/attempt=*")}
+
+
 def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder under the checkpoint root for one job's written tables.
 

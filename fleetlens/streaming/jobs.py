@@ -5,8 +5,8 @@ state store (RocksDB, so state larger than memory spills to local disk and is
 checkpointed with the stream), and after every micro-batch publishes the
 complete current result to a snapshot table with ``foreachBatch``. The stream
 checkpoint makes a stopped job resume where it committed: no batch is lost
-and none is counted twice. Snapshots are written in turn to two folders, so
-readers always find a complete one, and a replayed batch writes the same snapshot again.
+and none is counted twice. Each snapshot has a new folder, so readers always find a
+complete one, and a replayed batch writes the same snapshot again. Older ones stay until someone removes them.
 
 Resent lines (same ID) are dropped by a streaming deduplication on ID, whose
 state holds every ID seen; there is no lateness cutoff, so a line counts in
@@ -19,21 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import sum_weight
-from fleetlens.session import committed_folders, job_dir
+from fleetlens.session import job_dir, last_written, write_new
 from fleetlens.sources.logbook import Logbook, read_logbook, table_stream
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def publish_snapshot(result: DataFrame, folder: str, batch_id: int) -> None:
-    """Write ``result`` next to the snapshot that readers use now; they turn to it once it is complete."""
-    result.write.mode("overwrite").parquet(f"{folder}/slot={batch_id % 2}")
-
-
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot that was completed last."""
-    path, _ = max(committed_folders(spark, f"{folder}/slot=*"), key=lambda found: found[1])
-    return spark.read.parquet(path)
+    return spark.read.parquet(*last_written(spark, folder).values())
 
 
 def run_to_snapshot(spark: SparkSession, result: DataFrame, out: str) -> DataFrame:
@@ -46,7 +40,7 @@ def run_to_snapshot(spark: SparkSession, result: DataFrame, out: str) -> DataFra
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     query = (
         result.writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, batch_id: publish_snapshot(batch, f"{out}/snapshot", batch_id))
+        .foreachBatch(lambda batch, _: write_new(batch, f"{out}/snapshot"))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
