@@ -148,6 +148,17 @@ def test_shared_passages_are_found(docs, texts):
     assert words(99, 90) in common or common in words(99, 90)
 
 
+def test_nearly_equal_passages_are_found(spark):
+    """One word in 50 differs, so the similarity is just above the least one."""
+    pairs = []
+    for i in range(200):
+        passage = words(1000 + i, 50).split()
+        pairs += [(2 * i, " ".join(passage)), (2 * i + 1, " ".join([*passage[:25], "other", *passage[26:]]))]
+    found = passages.shared_passages(spark.createDataFrame(pairs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.partner) for r in found} <= {(2 * i + 1, 2 * i) for i in range(200)}
+    assert len(found) >= 195
+
+
 def test_quality_and_language_learn_from_few_rows(spark):
     good = [(i, words(i, 30 + i).capitalize() + ".", "lo") for i in range(60)]
     bad = [(100 + i, (words(i, 20) + " !!").upper() * 3, "hi") for i in range(60)]
