@@ -228,9 +228,12 @@ def landing_lines_upsert_job(spark: SparkSession, path: str, out: str | None = N
     return upsert_table(spark, path, "unloading_data", out or job_dir(spark, "landing_lines_upsert", path))
 
 
-def logbook_table_load_job(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Load the logbook folder at ``path`` into declared-schema Parquet tables."""
-    return logbook_table_load(spark, out or work_dir(spark, "logbook_table_load"), path=path)
+def logbook_table_load_job(
+    spark: SparkSession, path: str | None = None, out: str | None = None, url: str | None = None, properties: dict | None = None,
+    partitions: int = 8,
+) -> DataFrame:
+    """Load the logbook folder at ``path``, or the database at ``url``, into declared-schema Parquet tables."""
+    return logbook_table_load(spark, out or work_dir(spark, "logbook_table_load"), url, properties, path, partitions)
 
 
 # ---------------------------------------------------------------------------
