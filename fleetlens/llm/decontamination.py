@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.text import column, free_name, map_texts
+from fleetlens.session import checkpoint_root
 
 WINDOW_WORDS = 13
 BLOCK_WORDS = 2
@@ -122,8 +123,10 @@ def find_benchmark_text(
     words match nothing, and a NULL item id is left out of ``items`` though its text counts.
 
     The benchmark is taken in parts of about ``table_chars`` characters, each a search table that goes to
-    the tasks with one pass over the texts, so its size bounds neither the driver nor a task.
+    the tasks with one pass over the texts. Between passes the rows are checkpointed, so a task holds one search table
+    at a time, however large the benchmark is.
     """
+    checkpoint_root(docs.sparkSession)
     carry = docs.columns if carry is None else list(carry)
     parts_name = free_name(docs, "parts")
     source = column(item_text)
@@ -139,6 +142,7 @@ def find_benchmark_text(
         last = number == parts - 1
         kept = [c for c in carry if c != into] + names[:number] + ([] if last or text in carry else [text])
         frame = map_texts(frame, _search(tables, ids), [T.StructField(name, _FOUND)], text=text, carry=dict.fromkeys(kept))
+        frame = frame if last else frame.checkpoint()
     return _combined(frame, [c for c in carry if c != into], names, into)
 
 

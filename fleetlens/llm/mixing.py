@@ -59,14 +59,14 @@ def source_targets(
 def mix_plan(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", **shares) -> DataFrame:
     """How often the mix takes each row of ``docs``, and when.
 
-    Columns: ``key``, ``order`` (hash of key and text that shuffles a source), ``size`` (words; a NULL text has
+    Columns: ``key``, ``order`` (hash of key, text and source that shuffles a source), ``size`` (words; a NULL text has
     none), ``source_size``, ``target``, ``finish`` (virtual finish time of the first copy), ``step`` (time until the
     next copy) and ``copies``. Further arguments go to ``source_targets``. Running totals are taken within
     slices of the random order, and the slices' totals are added, so a large source spreads over many tasks.
     """
     checkpoint_root(docs.sparkSession)
     sized = docs.select(
-        column(key).alias("key"), column(source).alias("source"), order_of(docs, key, text).alias("order"),
+        column(key).alias("key"), column(source).alias("source"), order_of(key, text, source).alias("order"),
         F.coalesce(F.regexp_count(column(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ).checkpoint()
     targets = source_targets(sized, **shares).withColumnRenamed("source", "name")
@@ -93,8 +93,8 @@ def mix_plan(docs: DataFrame, text: str = "text", source: str = "source", key: s
     )
 
 
-def order_of(docs: DataFrame, key: str, text: str) -> Column:
-    return F.xxhash64(column(key), column(text))
+def order_of(key: str, text: str, source: str) -> Column:
+    return F.xxhash64(column(key), column(text), column(source), column(source).isNull())
 
 
 def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", **shares) -> DataFrame:
@@ -107,7 +107,7 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", k
     times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda n: F.col("finish") + n * F.col("step"))
     plan = mix_plan(docs, text, source, key, **shares).where("copies > 0").dropDuplicates(["order"])
     plan = plan.select(F.col("order").alias(order), times.alias(copies))
-    taken = docs.withColumn(order, order_of(docs, key, text)).join(plan, order)
+    taken = docs.withColumn(order, order_of(key, text, source)).join(plan, order)
     repeated = taken.select(*[column(c) for c in docs.columns], column(order), F.explode(copies).alias(finish))
     return repeated.orderBy(finish, order).select(*[column(c) for c in docs.columns])
 

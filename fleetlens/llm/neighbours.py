@@ -126,14 +126,15 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each query its nearest rows of ``vectors`` by inner product.
 
-    Both tables have columns ``key`` and ``vector``. A query doesn't find its own key. Ties go to the smaller
+    Both tables have columns ``key`` and ``vector``. A query doesn't find its own key. Repeated rows count once; of a query key with
+    different vectors, the smallest vector is asked for. Ties go to the smaller
     key. A query gets fewer than ``neighbours`` rows only if there are fewer candidates. Vectors that are NULL, zero, or have a component
     that is NULL or not finite take no part, nor do those whose length isn't the most common one.
 
     Large partitions are cut into blocks of candidates and of queries, so tasks stay small however the vectors cluster.
     """
     checkpoint_root(vectors.sparkSession)
-    candidates, asked = _usable(vectors, key, vector), _usable(queries, key, vector)
+    candidates, asked = _usable(vectors, key, vector), _usable(queries, key, vector).groupBy("id").agg(F.min("v").alias("v"))
     lengths = candidates.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     empty = "query_id long, rank int, vec_id long, score double"
     if not lengths:
@@ -155,6 +156,7 @@ def nearest_neighbours(
     right = _spread(visits, query_blocks, blocks, "query_block", "block")
 
     def score(_: tuple, inside: pd.DataFrame, outside: pd.DataFrame) -> pd.DataFrame:
+        inside = _without_repeats(inside)
         return pd.concat([_best(inside, outside[i : i + 500], neighbours) for i in range(0, max(len(outside), 1), 500)])
 
     cell = ["part", "block", "query_block"]
@@ -205,6 +207,13 @@ def _spread(rows: DataFrame, own: dict[int, int], other: dict[int, int], name: s
     return dealt.withColumn(other_name, F.explode(others))
 
 
+def _without_repeats(rows: pd.DataFrame) -> pd.DataFrame:
+    """Equal rows once. They all come to the same cell."""
+    if not rows["id"].duplicated().any():
+        return rows
+    return rows[~rows.assign(v=rows["v"].map(bytes)).duplicated(["id", "v"])]
+
+
 def _best(inside: pd.DataFrame, outside: pd.DataFrame, neighbours: int) -> pd.DataFrame:
     """The nearest rows of ``inside`` for each row of ``outside``: keys and negated scores, ties in order of key."""
     if not len(inside) or not len(outside):
