@@ -60,8 +60,8 @@ def test_equal_documents_of_two_sources_are_taken_as_each_is_planned(spark):
     same = words(70, 30)
     rows = [(1, same, "a"), (1, same, "b")] + [(i, words(i, 30), "b") for i in range(2, 12)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    plan = {r.source_size: r.copies for r in mixing.mix_plan(docs).collect() if r.key == 1}
-    taken = Counter(r.source for r in mixing.mix_documents(docs).collect() if r.doc_id == 1)
+    plan = {r.source_size: r.copies for r in mixing.mix_plan(docs, budget=1.0).collect() if r.key == 1}
+    taken = Counter(r.source for r in mixing.mix_documents(docs, budget=1.0).collect() if r.doc_id == 1)
     assert (taken["a"], taken["b"]) == (plan[30], plan[330]) == (2, 1)
 
 
