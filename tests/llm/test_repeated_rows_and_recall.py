@@ -30,6 +30,17 @@ def test_texts_of_one_key_share_passages_as_one_document(spark):
         assert start - 10 <= r.start <= start and start + 60 <= r.end <= start + 70
 
 
+def test_a_changed_copy_in_first_place_hides_no_exact_copies(spark):
+    docs = []
+    for n in range(60):
+        passage = words(5000 + n, 50).split()
+        changed = [*passage[:15], "other", *passage[16:35], "another", *passage[36:]]
+        docs += [(10 * n + k, f"{words(9000 + 10 * n + k, 40)} {' '.join(p)} {words(7000 + 10 * n + k, 30)}") for k, p in enumerate([changed, passage, passage, passage])]
+    found = {(r.doc_id, r.partner) for r in passages.shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    linked = {d for pair in found for d in pair}
+    assert all(10 * n + k in linked for n in range(60) for k in (1, 2, 3)) and all(a > b and a // 10 == b // 10 for a, b in found)
+
+
 def test_learned_partitions_find_the_nearest(spark):
     random = np.random.default_rng(9)
     centres = random.standard_normal((200, 24))
