@@ -1,13 +1,13 @@
 """Mixing the documents of several sources to target weights by weighted fair queueing.
 
 Each source's documents are put in a fixed random order. A document's virtual finish time is its
-source's running total of words, divided by the source's target. Taking documents of all sources in
-order of that time serves every source in proportion to its target at any moment. The targets add
-up to the budget, so the budget is used up at time 1, and that is where the mix ends. A source
-whose target exceeds its size goes round again, up to a set number of times.
+source's running total of words, divided by the source's target. All sources' documents stand in one
+queue in order of that time, so every source is served in proportion to its target at any moment. A source
+whose target exceeds its size stands in the queue again, up to a set number of times.
 
-The document that runs over time 1 is taken if at least half of it lies before. So each source ends
-within half a document of its target.
+The queue is cut where the words served reach the budget. It is sorted in narrow ranges of time: the ranges'
+totals show which of them the budget ends in, and only that one is gone through document by document.
+The document that runs over the budget is taken if at least half of it lies within.
 """
 
 from __future__ import annotations
@@ -16,13 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.text import column, free_name
+from fleetlens.operators.ordering import running_sum
 from fleetlens.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUDGET = 1.5
 MOST_REPEATS = 2
 CYCLING_WEIGHTS = (3.0, 1.0, 2.0)
+# A source's random order is cut into 2**12 slices, and one unit of virtual time into as many ranges.
 ORDER_BITS = 12
+# Repeated rows that are numbered at a time.
+NUMBERS_AT_ONCE = 100_000
 
 
 def cycling_weight(rank: Column) -> Column:
@@ -56,45 +60,71 @@ def source_targets(
     return levels.select("source", "source_rank", "source_size", target.alias("target"))
 
 
-def mix_plan(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", **shares) -> DataFrame:
+def mix_plan(
+    docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", budget: float = BUDGET,
+    most_repeats: int = MOST_REPEATS, weight=cycling_weight,
+) -> DataFrame:
     """How often the mix takes each row of ``docs``, and when.
 
-    Columns: ``key``, ``order`` (hash of key, text and source that shuffles a source), ``size`` (words; a NULL text has
-    none), ``source_size``, ``target``, ``finish`` (virtual finish time of the first copy), ``step`` (time until the
-    next copy) and ``copies``. Further arguments go to ``source_targets``. Running totals are taken within
-    slices of the random order, and the slices' totals are added, so a large source spreads over many tasks.
+    Columns: ``key``, ``order`` (hash of the row), ``number`` (from 1, among ``rows`` equal ones), ``size`` (words; a NULL text
+    has none), ``source_size``, ``target``, ``times`` (virtual finish time of each copy taken) and ``copies``. Further
+    arguments are those of ``source_targets``. Texts without words are taken once. Equal rows are counted before anything is
+    shuffled and numbered afterwards, so they spread over all tasks as other rows do.
     """
     checkpoint_root(docs.sparkSession)
     sized = docs.select(
-        column(key).alias("key"), column(source).alias("source"), order_of(key, text, source).alias("order"),
+        column(key).alias("key"), column(source).alias("source"), row_hash(docs).alias("order"),
         F.coalesce(F.regexp_count(column(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-    ).checkpoint()
-    targets = source_targets(sized, **shares).withColumnRenamed("source", "name")
-    placed = sized.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
-        "key", "order", "size", "source_rank", "source_size", "target",
-        F.shiftright("order", 64 - ORDER_BITS).alias("slice"),
     )
-    slices = placed.groupBy("source_rank", "slice").agg(F.sum("size").alias("slice_size"))
-    earlier = Window.partitionBy("source_rank").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
-        "source_rank", "slice", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("before")
+    alike = sized.groupBy("order", "key", "source", "size").agg(F.count("*").alias("rows")).checkpoint()
+    words = alike.select("source", (F.col("size") * F.col("rows")).alias("size"))
+    targets = source_targets(words, budget, most_repeats, weight).withColumnRenamed("source", "name")
+    first = F.explode(F.sequence(F.lit(1).cast("long"), "rows", F.lit(NUMBERS_AT_ONCE).cast("long"))).alias("first")
+    last = F.least(F.col("first") + NUMBERS_AT_ONCE - 1, "rows")
+    numbered = (
+        alike.join(targets, F.col("source").eqNullSafe(F.col("name"))).select("*", first)
+        .select("*", F.explode(F.sequence("first", last)).alias("number")).drop("name", "source", "first")
+        .withColumn("place", F.xxhash64("order", "number"))
+    )
+    shuffled = [F.col(c) for c in ("place", "order", "number")]
+    served = running_sum(numbered, ["source_rank"], shuffled, "size", "served", F.shiftright("place", 64 - ORDER_BITS))
+    rounds = F.array(*[F.lit(n) for n in range(most_repeats)])
+    finish = F.transform(
+        rounds, lambda n: F.try_divide((n * F.col("source_size") + F.col("served").cast("long")).cast("double"), "target")
     )
-    within = Window.partitionBy("source_rank", "slice").orderBy("order", "key").rowsBetween(Window.unboundedPreceding, 0)
-    running = placed.withColumn("within", F.sum("size").over(within)).join(offsets, ["source_rank", "slice"])
-    end = F.col("before") + F.col("within")
-    middle = end - F.col("size") / 2
-    rounds = F.when(
-        F.col("size") > 0, F.floor((F.col("target") - middle) / F.col("source_size")) + 1
-    ).otherwise(1)
-    time = F.when(F.col("target") > 0, F.lit(1.0) / F.col("target")).otherwise(0.0)
-    return running.select(
-        "key", "order", "size", "source_size", "target", (end * time).alias("finish"),
-        (F.col("source_size") * time).alias("step"), F.greatest(rounds, F.lit(0)).cast("int").alias("copies"),
+    queue = served.withColumn("times", finish).checkpoint()
+    end = _end_of_mix(queue, budget * (words.agg(F.sum("size")).first()[0] or 0))
+    taken = F.filter("times", lambda t: F.coalesce(F.struct(t, "place", "number") < end, F.lit(False)))
+    once = F.array(F.coalesce(F.element_at("times", 1), F.lit(0.0)))
+    return queue.withColumn("times", F.when(F.col("size") > 0, taken).otherwise(once)).select(
+        "key", "order", "number", "rows", "size", "source_size", "target", "times", F.size("times").alias("copies")
     )
 
 
-def order_of(key: str, text: str, source: str) -> Column:
-    return F.xxhash64(column(key), column(text), column(source), column(source).isNull())
+def _end_of_mix(queue: DataFrame, words: float) -> Column:
+    """``(time, place, number)`` of the first copy in the queue that a budget of ``words`` leaves out."""
+    copies = queue.where("size > 0").select("place", "number", "size", F.explode("times").alias("time"))
+    copies = copies.withColumn("range", F.floor(F.col("time") * 2**ORDER_BITS))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = copies.groupBy("range").agg(F.sum("size").alias("held"))
+    ahead = totals.select("range", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("ahead"))
+    found = ahead.where(F.col("ahead") < words).orderBy(F.desc("range")).first()
+    if found is None:
+        return _position(0.0, 0, 0)
+    before = Window.orderBy("time", "place", "number").rowsBetween(Window.unboundedPreceding, -1)
+    middle = found.ahead + F.coalesce(F.sum("size").over(before), F.lit(0)) + F.col("size") / 2
+    left_out = copies.where(F.col("range") == found.range).withColumn("middle", middle).where(F.col("middle") > words)
+    first = left_out.orderBy("time", "place", "number").first()
+    return _position(first.time, first.place, first.number) if first else _position((found.range + 1) / 2**ORDER_BITS, -(2**63), 0)
+
+
+def _position(time: float, place: int, number: int) -> Column:
+    return F.struct(F.lit(time).cast("double"), F.lit(place).cast("long"), F.lit(number).cast("long"))
+
+
+def row_hash(docs: DataFrame) -> Column:
+    """A hash of all columns that tells a NULL from a value."""
+    return F.xxhash64(*[part for c in docs.columns for part in (column(c), column(c).isNull())])
 
 
 def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", **shares) -> DataFrame:
@@ -103,13 +133,21 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", k
     The columns are those of ``docs``. Rows are sorted across the whole result, so any leading part of it
     has the target proportions. Texts without words are taken once.
     """
-    order, finish, copies = (free_name(docs, c) for c in ("order", "finish", "copies"))
-    times = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda n: F.col("finish") + n * F.col("step"))
-    plan = mix_plan(docs, text, source, key, **shares).where("copies > 0").dropDuplicates(["order"])
-    plan = plan.select(F.col("order").alias(order), times.alias(copies))
-    taken = docs.withColumn(order, order_of(key, text, source)).join(plan, order)
-    repeated = taken.select(*[column(c) for c in docs.columns], column(order), F.explode(copies).alias(finish))
-    return repeated.orderBy(finish, order).select(*[column(c) for c in docs.columns])
+    order, times, same = (free_name(docs, c) for c in ("order", "times", "same"))
+    plan = mix_plan(docs, text, source, key, **shares).where("copies > 0")
+    plan = plan.select(F.col("order").alias(order), F.col("key").alias(same), "rows", F.explode("times").alias(times))
+    marked = docs.withColumn(order, row_hash(docs))
+
+    def taken(rows: DataFrame, copies: DataFrame) -> DataFrame:
+        copies = copies.withColumnRenamed(order, f"_{order}")
+        both = (F.col(order) == F.col(f"_{order}")) & column(key).eqNullSafe(F.col(same))
+        return rows.join(copies, both).select(*[column(c) for c in docs.columns], order, times)
+
+    # Equal rows can stand for each other: one of them is repeated as often as all are taken.
+    repeated = plan.where("rows > 1")
+    one_each = marked.join(repeated.select(order), order, "left_semi").dropDuplicates([order, key])
+    mixed = taken(marked, plan.where("rows = 1")).union(taken(one_each, repeated))
+    return mixed.orderBy(times, order).select(*[column(c) for c in docs.columns])
 
 
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,9 +71,30 @@ def test_equal_documents_of_two_sources_are_taken_as_each_is_planned(spark):
     same = words(70, 30)
     rows = [(1, same, "a"), (1, same, "b")] + [(i, words(i, 30), "b") for i in range(2, 12)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    plan = {r.source_size: r.copies for r in mixing.mix_plan(docs, budget=1.0).collect() if r.key == 1}
-    taken = Counter(r.source for r in mixing.mix_documents(docs, budget=1.0).collect() if r.doc_id == 1)
-    assert (taken["a"], taken["b"]) == (plan[30], plan[330]) == (2, 1)
+    plan = {("a" if r.source_size == 30 else "b", r.key): r.copies for r in mixing.mix_plan(docs, budget=1.0).collect()}
+    taken = Counter((r.source, r.doc_id) for r in mixing.mix_documents(docs, budget=1.0).collect())
+    assert taken == Counter(plan) and taken["a", 1] == 2
+    assert sorted(n for (source, _), n in plan.items() if source == "b") == [0] + [1] * 10
+
+
+def test_the_queue_ends_at_the_budget_with_many_equal_rows(spark):
+    rows = [(i, words(i, 1 + i % 50), "abc"[i % 3], i) for i in range(300)] + [(9, words(7, 40), "a", None)] * 400 + [(8, None, "c", 1)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, times long")
+    plan = mixing.mix_plan(docs).toPandas()
+    assert len(plan) == len(rows) and (plan["copies"] <= 2).all() and (plan["copies"][plan["size"] == 0] == 1).all()
+    assert abs((plan["size"] * plan["copies"]).sum() - 1.5 * plan["size"].sum()) <= 25
+    by_source = plan.assign(taken=plan["size"] * plan["copies"]).groupby(plan["key"] % 3).agg({"taken": "sum", "target": "first"})
+    assert (abs(by_source["taken"] - by_source["target"]) <= 50).all()
+    last = max(t for times, size in zip(plan["times"], plan["size"]) if size for t in times)
+    assert last == pytest.approx(1, abs=0.02)
+    mixed = mixing.mix_documents(docs).collect()
+    taken = Counter(r.doc_id for r in mixed)
+    assert taken == Counter(plan.groupby("key")["copies"].sum().to_dict())
+    half = Counter()
+    for r in mixed[: len(mixed) // 2]:
+        half[r.source] += len((r.text or "").split())
+    targets = dict(zip("abc", (plan[plan["key"] == k]["target"].iloc[0] for k in (0, 1, 2))))
+    assert max(half[s] / targets[s] for s in "abc") - min(half[s] / targets[s] for s in "abc") < 0.05
 
 
 def fingerprint(text: str | None) -> str:
