@@ -71,13 +71,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(doc, spans)``: byte ranges ``(start, end)`` of repeated strings per ``doc``, not merged yet."""
     spark = docs.sparkSession
     checkpoint_root(spark)
-    anchors = find_anchors(docs)
+    folder = work_dir(spark, "repeated-anchors")
+    anchors = _stored(find_anchors(docs), f"{folder}/all")
     cores = anchors.groupBy("core").agg(
         F.count("*").alias("anchors"), (F.min("whole") == F.max("whole")).alias("alike")
     ).where("anchors > 1").drop("anchors")
-    written = f"{work_dir(spark, 'repeated-anchors')}/rows"
-    anchors.join(cores, "core").write.parquet(written)
-    shared = spark.read.parquet(written)
+    # Both sides come from files, so that the join can split a core with very many anchors over several tasks.
+    shared = _stored(anchors.join(_stored(cores, f"{folder}/cores"), "core"), f"{folder}/repeated")
 
     sample = F.min(F.struct("doc", "at", "left", "right")).alias("one")
     kinds = shared.where("not alike").groupBy("core", "whole").agg(F.count("*").alias("members"), sample).checkpoint()
@@ -89,6 +89,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return fully.union(partly).groupBy("doc").agg(F.collect_set(span).alias("spans"))
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _compared(kinds: DataFrame, docs: DataFrame) -> DataFrame:
     """``(core, whole, low, high)``: which strings around a core occur in two different surroundings."""
     per_core = kinds.groupBy("core").agg(F.count("*").alias("kinds"))
