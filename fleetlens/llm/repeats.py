@@ -158,29 +158,39 @@ def repeated_starts(symbols: np.ndarray, length: int) -> np.ndarray:
     shorter = np.argsort(transform, kind="stable")
     differs = np.concatenate([[True], np.diff(symbols[order]) != 0])
     undecided = np.flatnonzero(~differs)
+    own, above = shorter[undecided], shorter[undecided - 1]
     for _ in range(1, length):
         if not len(undecided):
             break
         # Neighbours share one symbol more than the least that is shared between the same suffixes without the first.
-        passed = np.cumsum(differs)
-        apart = passed[shorter[undecided]] > passed[shorter[undecided - 1]]
+        passed = np.cumsum(differs, dtype=np.int32)
+        apart = passed[own] > passed[above]
         differs[undecided[apart]] = True
-        undecided = undecided[~apart]
+        undecided, own, above = undecided[~apart], own[~apart], above[~apart]
     return np.unique(np.concatenate([order[undecided], order[undecided - 1]]))
 
 
 def _suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes, sorted, by doubling the length that is compared."""
-    rank, step, count = np.unique(symbols, return_inverse=True)[1], 1, len(symbols)
+    """Start positions of all suffixes, sorted, by doubling the length that is compared.
+
+    The first comparison takes as many symbols at once as fit a 64-bit number. Sorts needn't be stable, since equal
+    values share a rank.
+    """
+    rank, count = np.unique(symbols, return_inverse=True)[1] + 1, len(symbols)
+    bits = int(rank.max(initial=1)).bit_length()
+    step = max(1, 62 // bits)
+    padded, value = np.concatenate([rank, np.zeros(step, rank.dtype)]), np.zeros(count, np.int64)
+    for ahead in range(step):
+        value = value << bits | padded[ahead : ahead + count]
     while True:
-        follower = np.concatenate([rank[step:] + 1, np.zeros(min(step, count), rank.dtype)])
-        pair = rank * (count + 1) + follower
-        order = np.argsort(pair, kind="stable")
-        fresh = np.concatenate([[0], np.cumsum(np.diff(pair[order]) != 0)])
+        order = np.argsort(value)
+        fresh = np.concatenate([[0], np.cumsum(np.diff(value[order]) != 0)])
         if fresh[-1] == count - 1:
             return order
         rank = np.empty_like(fresh)
         rank[order] = fresh
+        follower = np.concatenate([rank[step:] + 1, np.zeros(min(step, count), rank.dtype)])
+        value = rank * (count + 1) + follower
         step *= 2
 
 
