@@ -27,6 +27,8 @@ CYCLING_WEIGHTS = (3.0, 1.0, 2.0)
 ORDER_BITS = 12
 # Repeated rows that are numbered at a time.
 NUMBERS_AT_ONCE = 100_000
+# Hashes of repeated rows that are sent to all executors; more of them are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def cycling_weight(rank: Column) -> Column:
@@ -134,8 +136,8 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", k
     has the target proportions. Texts without words are taken once.
     """
     order, times, same = (free_name(docs, c) for c in ("order", "times", "same"))
-    plan = mix_plan(docs, text, source, key, **shares).where("copies > 0")
-    plan = plan.select(F.col("order").alias(order), F.col("key").alias(same), "rows", F.explode("times").alias(times))
+    planned = mix_plan(docs, text, source, key, **shares)
+    plan = planned.where("copies > 0").select(F.col("order").alias(order), F.col("key").alias(same), "rows", F.explode("times").alias(times))
     marked = docs.withColumn(order, row_hash(docs))
 
     def taken(rows: DataFrame, copies: DataFrame) -> DataFrame:
@@ -145,7 +147,10 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", k
 
     # Equal rows can stand for each other: one of them is repeated as often as all are taken.
     repeated = plan.where("rows > 1")
-    one_each = marked.join(repeated.select(order), order, "left_semi").dropDuplicates([order, key])
+    found = planned.where("rows > 1 and number = 1").select(F.col("order").alias(order))
+    if found.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        found = F.broadcast(found)  # spares a shuffle of all texts
+    one_each = marked.join(found, order, "left_semi").dropDuplicates([order, key])
     mixed = taken(marked, plan.where("rows = 1")).union(taken(one_each, repeated))
     return mixed.orderBy(times, order).select(*[column(c) for c in docs.columns])
 
