@@ -48,6 +48,21 @@ def test_collapse_tail_keeps_a_large_row_named_like_the_label(spark):
         ("Other", 1.0, None, True), ("Other", 50.0, 5, False), ("b", 49.0, 4, False)}
 
 
+def test_lines_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    from handmade import ROWS, d, logbook
+    from fleetlens.operators import lineage
+    from fleetlens.plans import trip_report
+
+    monkeypatch.setattr(lineage, "TASK_LINES", 50)
+    # made-up lines: every set and every landing has two, each entered twice
+    lines = [(i, i // 2, 1, 1, d(1.0), None) for i in range(2000)] * 2
+    landed = [(i, i // 2, d(1.0)) for i in range(2000)] * 2
+    lb = logbook(spark, {**ROWS, "fish_catch": lines, "unloading_data": landed})
+    for rows, count in ((lineage.catch_by_set(lb), 2000), (lineage.landing_lines_by_landing(lb), 2000), (trip_report.units_by_set(lb), 4000)):
+        tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == count and max(tasks) <= 150
+
+
 def test_results_do_not_depend_on_input_order_or_partitioning(spark, odd):
     from conftest import assert_same_rows
     from fleetlens.plans import page, trip_report, trips
