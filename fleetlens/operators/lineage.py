@@ -42,13 +42,14 @@ def distinct_catch(lb: Logbook) -> DataFrame:
     return lb.fish_catch.dropDuplicates(["ID"])
 
 
-def dealt_by(rows: DataFrame, key: str, count: int) -> DataFrame:
+def dealt_by(rows: DataFrame, key: str | list[str], count: int) -> DataFrame:
     """``count`` rows hash-partitioned by ``key``, about ``TASK_LINES`` to a task at most.
 
     Lines are a few bytes each once compressed, so partitions merged by their compressed size
     would hold millions, and grouping these takes gigabytes in one task.
     """
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // TASK_LINES)), key)
+    keys = [key] if isinstance(key, str) else key
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // TASK_LINES)), *keys)
 
 
 def catch_by_set(lb: Logbook) -> DataFrame:

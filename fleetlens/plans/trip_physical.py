@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ratio_half_away_2
-from fleetlens.operators.lineage import TRIP_KEY, catch_by_set, distinct_trips, landing_lines_by_landing, lookup
+from fleetlens.operators.lineage import TRIP_KEY, catch_by_set, dealt_by, distinct_trips, landing_lines_by_landing, lookup
 from fleetlens.plans.trip_report import MEASURES, REPORT_COLUMNS, catch_rows, landing_places, milli, tonnes
 from fleetlens.sources.logbook import Logbook, read_logbook
 
@@ -26,7 +26,8 @@ PHYSICAL_COLUMNS = ["VesselID", *REPORT_COLUMNS]
 def trip_report_physical(lb: Logbook) -> DataFrame:
     """The trip report's rows with each line counted once and per-trip totals."""
     units = catch_by_set(lb).select("FishingSetID", "FishSpecieID", "FishSizeID", milli("Weight").alias("w"))
-    rows = catch_rows(lb, units)
+    # dealt once by trip: the trip totals, the join with the trips and the final distinct reuse it
+    rows = dealt_by(catch_rows(lb, units), TRIP_KEY, lb.count("fish_catch"))
     per_trip = rows.groupBy(*TRIP_KEY).agg(F.sum("w").alias("per_trip"))
     landed = (
         landing_lines_by_landing(lb).groupBy("UnloadingID").agg(F.sum(milli("Weight")).alias("u"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -63,6 +64,24 @@ def test_lines_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
         assert sum(tasks) == count and max(tasks) <= 150
 
 
+@pytest.mark.parametrize("report", ["trip_report_physical"])
+def test_report_rows_are_dealt_to_more_tasks_as_lines_grow(spark, monkeypatch, report):
+    from handmade import ROWS, d, logbook, ts
+    from fleetlens.operators import lineage
+    from fleetlens.plans import trip_physical, trip_report
+
+    monkeypatch.setattr(lineage, "TASK_LINES", 50)
+    # made-up trips, each with one set and one line
+    numbers, day = range(1, 2001), ts("2024-03-01 06:00:00")
+    lb = logbook(spark, {
+        **ROWS, "trip": [(1, i, day, day) for i in numbers], "fishing_zone": [(i, 1, i) for i in numbers],
+        "fishing_set": [(i, i, 1) for i in numbers], "fish_catch": [(i, i, 1, 1, d(1.0), None) for i in numbers],
+    })
+    rows = getattr(trip_report if report == "report_milli" else trip_physical, report)(lb)
+    tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 2000 and max(tasks) <= 150
+
+
 def test_results_do_not_depend_on_input_order_or_partitioning(spark, odd):
     from conftest import assert_same_rows
     from fleetlens.plans import page, trip_report, trips
