@@ -64,7 +64,7 @@ def test_lines_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
         assert sum(tasks) == count and max(tasks) <= 150
 
 
-@pytest.mark.parametrize("report", ["trip_report_physical"])
+@pytest.mark.parametrize("report", ["report_milli", "trip_report_physical"])
 def test_report_rows_are_dealt_to_more_tasks_as_lines_grow(spark, monkeypatch, report):
     from handmade import ROWS, d, logbook, ts
     from fleetlens.operators import lineage
