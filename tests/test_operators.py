@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -64,6 +65,25 @@ def test_lines_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
         assert sum(tasks) == count and max(tasks) <= 150
 
 
+def test_sums_per_set_meet_their_landings_without_moving(spark, monkeypatch):
+    from handmade import ROWS, d, logbook
+    from fleetlens.operators import lineage
+    from fleetlens.plans import landings
+
+    monkeypatch.setattr(lineage, "TASK_LINES", 50)
+    # made-up lines: every set has two, and all sets were landed together
+    lines = [(i, i // 2, 1, 1, d(1.0), None) for i in range(2000)]
+    lb = logbook(spark, {**ROWS, "fish_catch": lines, "unloading_set": [(i, ROWS["unloading"][0][0]) for i in range(1000)]})
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        for report in (landings.port_catch_origin,):
+            plan = report(lb)._jdf.queryExecution().executedPlan().toString()
+            assert set(re.findall(r"hashpartitioning\(FishingSetID#\d+L, (\d+)\)", plan)) == {"40"}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.mark.parametrize("report", ["report_milli", "trip_report_physical"])
 def test_report_rows_are_dealt_to_more_tasks_as_lines_grow(spark, monkeypatch, report):
     from handmade import ROWS, d, logbook, ts
