@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import WEIGHT_SUM
-from fleetlens.operators.lineage import TRIP_KEY, catch_by_set, distinct_trips, set_trips
+from fleetlens.operators.lineage import TRIP_KEY, catch_by_set, distinct_trips, landed_sets, set_trips
 from fleetlens.sources.logbook import Logbook, read_logbook
 
 DIMENSIONS = ["FishSpecieID", "FishSizeID", "PortID", "Month"]
@@ -23,9 +23,7 @@ def catch_cells(lb: Logbook) -> DataFrame:
     )
     months = distinct_trips(lb).select(*TRIP_KEY, F.trunc("DateStart", "month").alias("Month"))
     departed = set_trips(lb).join(months, TRIP_KEY).select("FishingSetID", "Month")
-    ports = lb.unloading.select(F.col("ID").alias("UnloadingID"), "PortID")
-    landed = lb.unloading_set.dropDuplicates(["FishingSetID"]).join(ports, "UnloadingID").select("FishingSetID", "PortID")
-    placed = sums.join(departed, "FishingSetID", "left").join(landed, "FishingSetID", "left")
+    placed = sums.join(departed, "FishingSetID", "left").join(landed_sets(lb), "FishingSetID", "left")
     return placed.groupBy(*DIMENSIONS).agg(F.sum("lines").alias("lines"), F.sum("weight").alias("weight"))
 
 

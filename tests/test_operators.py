@@ -68,7 +68,7 @@ def test_lines_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
 def test_sums_per_set_meet_their_landings_without_moving(spark, monkeypatch):
     from handmade import ROWS, d, logbook
     from fleetlens.operators import lineage
-    from fleetlens.plans import landings
+    from fleetlens.plans import landings, statistics
 
     monkeypatch.setattr(lineage, "TASK_LINES", 50)
     # made-up lines: every set has two, and all sets were landed together
@@ -77,7 +77,7 @@ def test_sums_per_set_meet_their_landings_without_moving(spark, monkeypatch):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
-        for report in (landings.port_catch_origin,):
+        for report in (landings.port_catch_origin, statistics.catch_cells):
             plan = report(lb)._jdf.queryExecution().executedPlan().toString()
             assert set(re.findall(r"hashpartitioning\(FishingSetID#\d+L, (\d+)\)", plan)) == {"40"}
     finally:
